@@ -12,6 +12,7 @@ subtrees and Spark can reuse their shuffles.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -43,30 +44,48 @@ class RetailSilver:
     orders_raw: DataFrame
     payments_raw: DataFrame
     run_at: dt.datetime = field(default_factory=run_timestamp)
+    # Called with (name, frame) for each shared intermediate; may store the
+    # frame and return a scan of it, so a build that writes many outputs
+    # computes every intermediate once and cuts its lineage there.
+    keep: Callable[[str, DataFrame], DataFrame] | None = None
+    _kept: dict = field(default_factory=dict, init=False, repr=False)
+
+    def _shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if self.keep is None:
+            return build()
+        if name not in self._kept:
+            self._kept[name] = self.keep(name, build())
+        return self._kept[name]
 
     # -- cleaning -------------------------------------------------------
     def clean_customers(self) -> DataFrame:
-        return rules.apply_rule(self.customers_raw, rules.CUSTOMERS)
+        return self._shared("clean_customers",
+                            lambda: rules.apply_rule(self.customers_raw, rules.CUSTOMERS))
 
     def clean_products(self) -> DataFrame:
-        return rules.apply_rule(self.products_raw, rules.PRODUCTS)
+        return self._shared("clean_products",
+                            lambda: rules.apply_rule(self.products_raw, rules.PRODUCTS))
 
     def clean_orders(self) -> DataFrame:
-        return rules.apply_rule(self.orders_raw, rules.ORDERS)
+        return self._shared("clean_orders",
+                            lambda: rules.apply_rule(self.orders_raw, rules.ORDERS))
 
     def clean_payments(self) -> DataFrame:
-        return rules.apply_rule(self.payments_raw, rules.PAYMENTS)
+        return self._shared("clean_payments",
+                            lambda: rules.apply_rule(self.payments_raw, rules.PAYMENTS))
 
     # -- key checks -----------------------------------------------------
     def orders_with_known_customer(self) -> DataFrame:
         return keep_known(self.clean_orders(), self.clean_customers(), "customer_id")
 
     def orders_with_product(self) -> DataFrame:
-        return attach_lookup(self.orders_with_known_customer(), self.clean_products(),
-                             "product_id", ORDER_PRODUCT_FIELDS)
+        return self._shared("orders_with_product", lambda: attach_lookup(
+            self.orders_with_known_customer(), self.clean_products(),
+            "product_id", ORDER_PRODUCT_FIELDS))
 
     def payments_with_known_order(self) -> DataFrame:
-        return keep_known(self.clean_payments(), self.orders_with_product(), "order_id")
+        return self._shared("payments_with_known_order", lambda: keep_known(
+            self.clean_payments(), self.orders_with_product(), "order_id"))
 
     def payment_per_order(self) -> DataFrame:
         return first_child(self.payments_with_known_order(), "order_id",

@@ -11,6 +11,7 @@ that are unset.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,19 +48,24 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names for checkpoints.
 
-    The location comes from ``spark.checkpoint.dir``.  It must be storage all
-    executors share (HDFS, object store); the library never falls back to a
-    machine-local temporary folder.  Callers that run outside a cluster, such
-    as tests, set the option themselves before calling.
+    The location comes from ``spark.checkpoint.dir`` (or a checkpoint folder
+    already set on the context).  It must be storage every executor shares
+    (HDFS, an object store); on a cluster the library never falls back to a
+    machine-local folder and fails instead.  Only a ``local`` master, where
+    driver and executors share one machine, gets a fresh temporary folder
+    when nothing is configured.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A fresh folder under the checkpoint root for one run of one job."""
+    return os.path.join(checkpoint_root(spark), "runs", f"{purpose}-{uuid.uuid4().hex}")
