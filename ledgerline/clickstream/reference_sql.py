@@ -179,3 +179,19 @@ pairs AS (
     AND abs(epoch_us(a.view_time) - epoch_us(b.view_time)) <= 600000000)
 SELECT product_a, product_b, count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS co_views
 FROM pairs GROUP BY product_a, product_b HAVING count(DISTINCT user_id) >= 2"""
+
+STREAM_CHECKOUT_TOTALS_SQL = _WITH + """
+SELECT ds, count(*)::BIGINT AS checkouts, sum(coalesce(total_value, 0))::DOUBLE AS total
+FROM checkout_cur GROUP BY ds"""
+
+STREAM_HOURLY_LOGINS_SQL = _WITH + """
+SELECT date_trunc('hour', login_time) AS window_start,
+  date_trunc('hour', login_time) + INTERVAL 1 HOUR AS window_end, device,
+  count(*)::BIGINT AS logins, count(DISTINCT user_id)::BIGINT AS users
+FROM login_cur GROUP BY date_trunc('hour', login_time), device"""
+
+STREAM_VIEW_CHECKOUT_JOIN_SQL = _WITH + """
+SELECT v.ds, v.user_id, v.view_time, v.product_id, c.checkout_time, c.items_in_cart, c.total_value
+FROM product_cur v JOIN checkout_cur c ON c.user_id = v.user_id
+  AND c.checkout_time BETWEEN v.view_time + INTERVAL 5 MINUTE AND v.view_time + INTERVAL 15 MINUTE
+WHERE v.added_to_cart"""

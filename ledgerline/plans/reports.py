@@ -132,3 +132,7 @@ def invalid_payment_share_plan(spark: SparkSession, root: str) -> DataFrame:
         silver.invalid_payments().select(F.lit("invalid").alias("part"),
                                          F.col("invalid_payments").alias("row_count")),
     ])
+
+
+def customer_identity_clusters_plan(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_identity_clusters(retail_silver(spark, root).clean_customers())

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
+
 
 PAYMENT_METHODS = ("card", "upi", "netbanking", "cod")
 
@@ -141,3 +143,19 @@ def payment_delay_profile(payments: DataFrame, orders: DataFrame) -> DataFrame:
     delay = F.datediff("payment_date", "order_date").cast("int")
     return joined.groupBy(delay.alias("delay_days")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+
+
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
+    """Group customers that are probably one person.
+
+    Customers are linked by an equal non-NULL email, or by an equal
+    lower-cased name together with an equal city (both non-NULL); clusters
+    are the connected components of those links.
+    """
+    name_city = F.when(F.col("customer_name").isNotNull() & F.col("city").isNotNull(),
+                       F.concat_ws("\u0001", F.lower("customer_name"), F.col("city")))
+    links = {"email": F.col("email"), "name_city": name_city}
+    comps = connected_components(customers, "customer_id", links)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (comps.join(sizes, "component")
+                 .select("customer_id", F.col("component").alias("cluster_id"), "cluster_size"))
