@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..clickstream import activity, documents, funnel, gate
+from ..clickstream import activity, documents, funnel, gate, propensity
 from ..clickstream.feeds import current_feeds, landing_summary, requested_days
 from ..sources.tables import read_feeds
 
@@ -113,3 +113,10 @@ def feed_day_counts_plan(spark: SparkSession, root: str) -> DataFrame:
         "ds", F.col("total").alias("checkout_total"), "route",
         *[F.when(keep, F.col(f"{f}_count")).cast("bigint").alias(f"{f}_count")
           for f in ("login", "product", "checkout")])
+
+
+def cart_propensity_model_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every current view with its modelled cart probability."""
+    _, cur = _current(spark, root)
+    result = propensity.train_cart_propensity(cur["product"])
+    return result.scored.withColumn("held_out_auc", F.lit(result.held_out_auc))
