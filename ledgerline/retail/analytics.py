@@ -58,7 +58,8 @@ def payment_method_pivot(payments: DataFrame) -> DataFrame:
 
 def order_payment_outcome(orders: DataFrame, payments: DataFrame) -> DataFrame:
     per_order = payments.groupBy("order_id").agg(
-        F.max((F.col("payment_status") == F.lit("SUCCESS")).cast("int")).alias("paid"))
+        F.max(F.coalesce(F.col("payment_status") == F.lit("SUCCESS"), F.lit(False))
+               .cast("int")).alias("paid"))
     joined = orders.select("order_id", "order_amount").join(per_order, "order_id", "left")
     outcome = (F.when(F.col("paid") == 1, "paid")
                 .when(F.col("paid").isNotNull(), "attempted").otherwise("unpaid"))
