@@ -75,6 +75,18 @@ def apply_rule(df: DataFrame, rule: TableRule) -> DataFrame:
     return rewritten(chosen, rule).filter(rule.condition())
 
 
+def surviving_keys(df: DataFrame, rule: TableRule) -> DataFrame:
+    """The keys ``apply_rule`` keeps, computed as cheaply as the rule allows.
+
+    Without row checks every non-NULL key survives deduplication, so the key
+    set is a distinct over the key columns alone: the scan reads only those
+    columns and no copy has to be chosen.
+    """
+    if not rule.checks:
+        return require_keys(df.select(*rule.required), rule.required).select(*rule.key).distinct()
+    return apply_rule(df, rule).select(*rule.key)
+
+
 def rejected_by_rule(df: DataFrame, rule: TableRule) -> DataFrame:
     """Raw rows the rule drops, each with the first reason that applies.
 

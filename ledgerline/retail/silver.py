@@ -75,8 +75,14 @@ class RetailSilver:
                             lambda: rules.apply_rule(self.payments_raw, rules.PAYMENTS))
 
     # -- key checks -----------------------------------------------------
+    def customer_keys(self) -> DataFrame:
+        """Ids of clean customers (stored ones when intermediates are kept)."""
+        if self.keep is not None:
+            return self.clean_customers().select("customer_id")
+        return rules.surviving_keys(self.customers_raw, rules.CUSTOMERS)
+
     def orders_with_known_customer(self) -> DataFrame:
-        return keep_known(self.clean_orders(), self.clean_customers(), "customer_id")
+        return keep_known(self.clean_orders(), self.customer_keys(), "customer_id")
 
     def orders_with_product(self) -> DataFrame:
         return self._shared("orders_with_product", lambda: attach_lookup(
