@@ -13,7 +13,7 @@ import datetime as dt
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -172,12 +172,12 @@ def merge_daily_sales(store: LayerStore, orders: DataFrame, batch: DataFrame,
     recomputed = marts.daily_sales(affected).withColumn(
         "order_month", F.date_format(F.trunc("order_day", "month"), "yyyy-MM"))
     path = store.path("gold", name)
-    observed = Observation("merged days")
-    (recomputed.observe(observed, F.count(F.lit(1)).alias("rows"))
-               .repartition("order_month")
+    (recomputed.repartition("order_month")
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("order_month").format(store.fmt).save(path))
-    return int(observed.get["rows"])
+    return store.read("gold", name).join(touched.withColumnRenamed("__month", "m"),
+                                          F.trunc("order_day", "month").eqNullSafe(F.col("m")),
+                                          "left_semi").count()
 
 
 def read_daily_sales(store: LayerStore, name: str = "daily_sales_incremental") -> DataFrame:

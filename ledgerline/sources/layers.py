@@ -3,8 +3,8 @@
 A ``LayerStore`` keeps the tables of a refresh under ``<root>/<layer>/<name>``
 in one columnar format (Parquet by default; any format Spark can write by
 path works).  Writes are full overwrites through Spark's writer; row counts
-come from an ``observe`` on the written plan, so no second pass over the
-data is needed to report them.
+are read back from the written folder, which for Parquet comes from file
+footers rather than a scan of the data.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,15 +113,14 @@ class LayerStore:
         path = self.path(layer, name)
         if _reads_path(df, path):
             raise ValueError(f"refusing to overwrite {path} from a plan that reads it")
-        observed = Observation(f"{layer}.{name}")
-        out = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        out = df
         if files:
             out = out.coalesce(files)
         writer = out.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return int(observed.get["rows"])
+        return self.read(layer, name).count()
 
     def write_checked(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace rows but keep the stored schema; incompatible input fails."""
