@@ -17,29 +17,29 @@ from pyspark.sql import functions as F
 from ._cols import as_col
 
 # Characters ignored around a number: spaces and tabs.
-NUMBER_PADDING = "[ \t]"
-# Plain decimal or exponent notation, optionally signed.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special values that are read as IEEE values.
-SPECIAL_NUMBERS = ("NaN", "Infinity", "+Infinity", "-Infinity")
-# yyyy-M-d with one- or two-digit month and day, optionally followed by a
-# space or 'T' and anything (a time part).
-DATE_PATTERN = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
+NUMBER_PADDING = " \t"
+# Plain decimal or exponent notation, optionally signed, or one of the
+# special values read as IEEE values: NaN and (signed) Infinity.
+NUMBER_PATTERN = (r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+                  r"|NaN|[+-]?Infinity)$")
+# The date part: yyyy-M-d with one- or two-digit month and day.  It may be
+# followed by a space or 'T' and anything (a time part).
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def strip_padding(c: Column | str) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(as_col(c), f"^{NUMBER_PADDING}+|{NUMBER_PADDING}+$", "")
+    return F.btrim(as_col(c), F.lit(NUMBER_PADDING))
 
 
 def to_double(c: Column | str) -> Column:
     """Number text as DOUBLE; NaN and Infinity are kept, other text is NULL.
 
-    Values that are already numeric are cast directly.
+    One anchored regular expression decides readability; the cast itself
+    never fails.  Values that are already numeric are cast directly.
     """
     text = strip_padding(as_col(c).cast("string"))
-    readable = text.rlike(NUMBER_PATTERN) | text.isin(*SPECIAL_NUMBERS)
-    return F.when(readable, text.try_cast("double"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def to_int(c: Column | str) -> Column:
@@ -58,12 +58,9 @@ def to_day(c: Column | str) -> Column:
     spaces and an optional time part after a space or ``T``.  Impossible
     dates, day-first dates and other text give NULL.
     """
-    text = F.trim(as_col(c).cast("string"))
-    year = F.regexp_extract(text, DATE_PATTERN, 1)
-    month = F.regexp_extract(text, DATE_PATTERN, 2)
-    day = F.regexp_extract(text, DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DATE_PATTERN), iso.try_cast("date"))
+    text = F.trim(as_col(c).cast("string"), F.lit(" "))
+    head = F.substring_index(F.substring_index(text, " ", 1), "T", 1)
+    return F.when(head.rlike(DATE_PATTERN), head.try_cast("date"))
 
 
 def is_unreadable(raw: Column | str, parsed: Column) -> Column:

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .dedupe import dedupe
-
 
 def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows where any listed column is NULL."""
@@ -53,10 +51,18 @@ def attach_lookup(df: DataFrame, lookup: DataFrame, key: str,
 
 def first_child(children: DataFrame, key: str, order_col: str,
                 cols: Sequence[str]) -> DataFrame:
-    """One child row per ``key``: the one with the smallest ``order_col``."""
-    picked = dedupe(children.select(key, order_col, *cols), [key],
-                    order_by=[F.col(order_col).asc_nulls_last()])
-    return picked.select(key, order_col, *cols)
+    """One child row per ``key``: the one with the smallest ``order_col``.
+
+    Written as a group-by on ``key`` (minimum of a struct led by
+    ``order_col``), so it pre-aggregates on the map side and the optimizer
+    knows the result is unique on ``key``: a left join to it that no later
+    step reads is removed from the plan.  ``order_col`` must be unique within
+    a key for the choice to be fixed.
+    """
+    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in cols])).alias("__first")
+    return (children.filter(F.col(key).isNotNull() & F.col(order_col).isNotNull())
+                    .groupBy(key).agg(first)
+                    .select(key, *[F.col(f"__first.{c}").alias(c) for c in (order_col, *cols)]))
 
 
 def attach_first_child(parents: DataFrame, children: DataFrame, key: str,
