@@ -43,13 +43,17 @@ def current_feeds(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: current_rows(df) for name, df in feeds.items()}
 
 
-def landing_summary(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (feed, ds): the latest landing time and its current rows."""
+def landing_summary(feeds: Mapping[str, DataFrame], current: bool = False) -> DataFrame:
+    """One row per (feed, ds): the latest landing time and its current rows.
+
+    ``current`` says the frames already hold only current rows (as landed
+    tables do), so the latest-landing selection is skipped.
+    """
     parts = []
     for name in FEED_NAMES:
         if name not in feeds:
             continue
-        cur = current_rows(feeds[name])
+        cur = feeds[name] if current else current_rows(feeds[name])
         parts.append(cur.groupBy("ds").agg(
             F.max("fetched_at").alias("fetched_at"),
             F.count(F.lit(1)).alias("row_count"))

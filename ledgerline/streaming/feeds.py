@@ -113,7 +113,7 @@ def landed_summary(spark: SparkSession, tables: Mapping[str, str],
                    schemas: Mapping[str, StructType]) -> DataFrame:
     current = {feed: spark.read.format(FMT).schema(schemas[feed]).load(path)
                for feed, path in tables.items() if path_exists(spark, path)}
-    return landing_summary(current)
+    return landing_summary(current, current=True)
 
 
 # -- checkout totals -------------------------------------------------------
