@@ -31,17 +31,14 @@ def link_funnel(logins: DataFrame, views: DataFrame, checkouts: DataFrame) -> Da
         take=["view_time", "product_id", "added_to_cart"],
         tie_breaks=[TieBreak("product_id", ascending=True, nulls_last=True),
                     TieBreak("added_to_cart", ascending=False, nulls_last=True)])
-    carted = with_view.filter(F.col("added_to_cart") == F.lit(True))
-    rest = with_view.filter(F.coalesce(F.col("added_to_cart"), F.lit(False)) == F.lit(False))
+    # Only carted views look for a checkout: others get no search time.
+    searchable = with_view.withColumn(
+        "__search_from", F.when(F.col("added_to_cart") == F.lit(True), F.col("view_time")))
     with_checkout = next_within(
-        carted, checkouts, "user_id", "view_time", "checkout_time", *CHECKOUT_AFTER_VIEW,
-        take=["checkout_time", "total_value"],
+        searchable, checkouts, "user_id", "__search_from", "checkout_time",
+        *CHECKOUT_AFTER_VIEW, take=["checkout_time", "total_value"],
         tie_breaks=[TieBreak("total_value", ascending=True, nulls_last=True)])
-    no_checkout = rest.select(
-        *rest.columns,
-        F.lit(None).cast(checkouts.schema["checkout_time"].dataType).alias("checkout_time"),
-        F.lit(None).cast(checkouts.schema["total_value"].dataType).alias("total_value"))
-    return with_checkout.unionByName(no_checkout).select(*FUNNEL_COLUMNS)
+    return with_checkout.select(*FUNNEL_COLUMNS)
 
 
 def abandoned_carts_daily(views: DataFrame, checkouts: DataFrame) -> DataFrame:

@@ -66,12 +66,18 @@ def next_within(left: DataFrame, right: DataFrame, key: str, left_time: str,
     right_fields = list(dict.fromkeys([right_time, *take, *[t.column for t in tie_breaks]]))
 
     left_t = epoch_micros(left_time) + F.lit(lower)
-    lside = (left.filter(F.col(key).isNotNull() & F.col(left_time).isNotNull())
-                 .select(F.col(key).alias("__k"),
-                         left_t.alias("__t"),
-                         F.lit(0).alias("__kind"),
-                         F.struct(*[F.col(c) for c in left.columns]).alias("__l")))
-    lside = lside.withColumn("__b", F.floor(F.col("__t") / F.lit(width)))
+    usable = F.col(key).isNotNull() & F.col(left_time).isNotNull()
+    lrow = F.struct(*[F.col(c) for c in left.columns])
+    # Left rows without a key or time can match nothing; they stay in the
+    # same pass under a NULL key, spread over buckets by a row hash so they
+    # never gather in one window partition.
+    lside = left.select(
+        F.when(usable, F.col(key)).alias("__k"),
+        F.when(usable, left_t).alias("__t"),
+        F.lit(0).alias("__kind"),
+        lrow.alias("__l"),
+        F.when(usable, F.floor(left_t / F.lit(width)))
+         .otherwise(F.pmod(F.xxhash64(lrow), F.lit(4096))).alias("__b"))
 
     right_t = epoch_micros(right_time)
     rside = (right.filter(F.col(key).isNotNull() & F.col(right_time).isNotNull())
@@ -89,25 +95,18 @@ def next_within(left: DataFrame, right: DataFrame, key: str, left_time: str,
 
     # Descending time; at equal time right rows come first so that a right
     # row exactly at the lower bound is visible to the left row.
-    order = [F.col("__t").desc(), F.col("__kind").desc(),
+    order = [F.col("__t").desc_nulls_last(), F.col("__kind").desc(),
              *[t.reversed_order() for t in tie_breaks]]
     scan = (Window.partitionBy("__k", "__b").orderBy(*order)
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = F.last(F.col("__r"), ignorenulls=True).over(scan)
     matched = (events.withColumn("__m", carried)
                      .filter(F.col("__kind") == 0))
-    in_range = (F.col("__m").isNotNull()
-                & (epoch_micros_struct("__m", right_time) <= F.col("__t") - F.lit(lower) + F.lit(upper)))
-    found = matched.select(
-        "__l",
-        *[F.when(in_range, F.col(f"__m.{c}")).alias(prefix + c) for c in take])
-
-    # Left rows with a NULL key or time take part without matches.
-    unmatched = left.filter(F.col(key).isNull() | F.col(left_time).isNull()).select(
-        F.struct(*[F.col(c) for c in left.columns]).alias("__l"),
-        *[F.lit(None).cast(right.schema[c].dataType).alias(prefix + c) for c in take])
-    return (found.unionByName(unmatched)
-                 .select("__l.*", *[prefix + c for c in take]))
+    in_range = (F.col("__k").isNotNull() & F.col("__m").isNotNull()
+                & (epoch_micros_struct("__m", right_time)
+                   <= F.col("__t") - F.lit(lower) + F.lit(upper)))
+    return matched.select(
+        "__l.*", *[F.when(in_range, F.col(f"__m.{c}")).alias(prefix + c) for c in take])
 
 
 def epoch_micros_struct(struct_col: str, field: str) -> Column:
