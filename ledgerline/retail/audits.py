@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import is_unreadable, to_day, to_double
-from ..operators.dedupe import RANK, rank_copies
 from ..operators.keys import drop_known
 from . import rules
 from .silver import RetailSilver
@@ -138,31 +137,24 @@ def quarantined_rows(silver: RetailSilver) -> dict[str, DataFrame]:
     raw = {"customers": silver.customers_raw, "products": silver.products_raw,
            "orders": silver.orders_raw, "payments": silver.payments_raw}
     for name, df in raw.items():
-        rule = rules.RULES[name]
-        rejected = rules.rejected_by_rule(df, rule)
+        parts = rules.split_by_rule(df, rules.RULES[name])
+        tagged = [parts[r].withColumn("reason", F.lit(r))
+                  for r in ("null_key", "duplicate_key", "invalid_value")]
+        passing = parts["passing"]
         if name == "orders":
-            passing = _chosen_passing(df, rule)
-            no_customer = drop_known(passing, silver.clean_customers(), "customer_id")
-            known = passing.join(silver.clean_customers().select("customer_id"),
-                                 "customer_id", "left_semi").select(*df.columns)
-            no_product = drop_known(known, silver.clean_products(), "product_id")
-            rejected = (rejected
-                        .unionByName(no_customer.withColumn("reason", F.lit("unknown_customer")))
-                        .unionByName(no_product.withColumn("reason", F.lit("unknown_product"))))
+            known_ids = silver.customer_keys()
+            tagged.append(drop_known(passing, known_ids, "customer_id")
+                          .withColumn("reason", F.lit("unknown_customer")))
+            known = passing.join(known_ids, "customer_id", "left_semi").select(*df.columns)
+            tagged.append(drop_known(known, silver.clean_products(), "product_id")
+                          .withColumn("reason", F.lit("unknown_product")))
         elif name == "payments":
-            passing = _chosen_passing(df, rule)
-            no_order = drop_known(passing, silver.orders_with_product(), "order_id")
-            rejected = rejected.unionByName(no_order.withColumn("reason", F.lit("unknown_order")))
-        out[name] = rejected
+            tagged.append(drop_known(passing, silver.orders_with_product(), "order_id")
+                          .withColumn("reason", F.lit("unknown_order")))
+        out[name] = union_all(tagged)
     return out
 
 
-def _chosen_passing(df: DataFrame, rule: rules.TableRule) -> DataFrame:
-    ranked = rank_copies(df.filter(rule.keys_present()), rule.key)
-    return (ranked.filter((F.col(RANK) == 1) & rule.raw_condition())
-                  .drop(RANK).select(*df.columns))
-
-
 def quarantine_counts(quarantine: Mapping[str, DataFrame]) -> DataFrame:
     parts = [df.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("table_name"), "reason", "row_count")

@@ -87,22 +87,33 @@ def surviving_keys(df: DataFrame, rule: TableRule) -> DataFrame:
     return apply_rule(df, rule).select(*rule.key)
 
 
-def rejected_by_rule(df: DataFrame, rule: TableRule) -> DataFrame:
-    """Raw rows the rule drops, each with the first reason that applies.
+def split_by_rule(df: DataFrame, rule: TableRule) -> dict[str, DataFrame]:
+    """Raw rows split by what the rule does to them, from one ranking pass.
 
-    Reasons, in order: ``null_key`` (a required key is NULL),
-    ``duplicate_key`` (a copy not chosen for its key), ``invalid_value`` (the
-    chosen copy fails parsing or a check).  Rows keep their raw values.
+    ``null_key`` (a required key is NULL), ``duplicate_key`` (a copy not
+    chosen for its key), ``invalid_value`` (the chosen copy fails parsing or
+    a check) and ``passing`` (the chosen copy passes).  Rows keep their raw
+    values.
     """
     present = rule.keys_present()
-    null_key = df.filter(~present)
     ranked = rank_copies(df.filter(present), rule.key)
-    losers = ranked.filter(F.col(RANK) > 1).drop(RANK)
-    invalid = (ranked.filter((F.col(RANK) == 1) & ~rule.raw_condition())
-                     .drop(RANK))
-    return (null_key.withColumn("reason", F.lit("null_key"))
-            .unionByName(losers.withColumn("reason", F.lit("duplicate_key")))
-            .unionByName(invalid.withColumn("reason", F.lit("invalid_value"))))
+    chosen = ranked.filter(F.col(RANK) == 1)
+    return {
+        "null_key": df.filter(~present),
+        "duplicate_key": ranked.filter(F.col(RANK) > 1).drop(RANK),
+        "invalid_value": chosen.filter(~rule.raw_condition()).drop(RANK),
+        "passing": chosen.filter(rule.raw_condition()).drop(RANK),
+    }
+
+
+def rejected_by_rule(df: DataFrame, rule: TableRule) -> DataFrame:
+    """Raw rows the rule drops, each with the first reason that applies."""
+    parts = split_by_rule(df, rule)
+    out = None
+    for reason in ("null_key", "duplicate_key", "invalid_value"):
+        tagged = parts[reason].withColumn("reason", F.lit(reason))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
 
 
 CUSTOMERS = TableRule(
