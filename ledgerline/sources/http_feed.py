@@ -66,6 +66,23 @@ def urllib_transport(url: str, payload: dict, headers: Mapping[str, str],
         return err.code, body
 
 
+class MappingTransport:
+    """Canned responses keyed by (endpoint, ISO day); 404 for anything else.
+
+    Useful for replays of stored responses and for tests; it is shipped to
+    executors with the reader.
+    """
+
+    def __init__(self, responses: Mapping[tuple[str, str], tuple[int, str | None]]):
+        self.responses = dict(responses)
+
+    def __call__(self, url: str, payload: dict, headers: Mapping[str, str],
+                 timeout: float) -> tuple[int, str | None]:
+        endpoint = "/" + url.rstrip("/").rsplit("/", 1)[-1]
+        return self.responses.get((endpoint, payload["start_date"]),
+                                  (404, '{"detail": "not found"}'))
+
+
 class FeedRequest(InputPartition):
     def __init__(self, endpoint: str, day: dt.date):
         super().__init__((endpoint, day.isoformat()))

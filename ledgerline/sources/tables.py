@@ -44,3 +44,16 @@ def read_retail(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three landed feed tables keyed login, product, checkout."""
     return {short: read_table(spark, root, name) for short, name in FEED_TABLES.items()}
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a raw CSV extract with a header row.
+
+    With ``schema`` (a ``StructType`` or DDL string) the columns are typed as
+    declared and no inference pass is made; without it every column is read
+    as text, the way the cleaning rules expect dirty numbers and dates.
+    """
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)

@@ -11,7 +11,9 @@ import json
 
 import pytest
 
+from ledgerline.clickstream.daily import run_feeds_from_service
 from ledgerline.sources import responses
+from ledgerline.sources.http_feed import MappingTransport
 
 LOGIN = {"user_id": "user_1", "login_time": "2026-07-01T10:00:00", "device": "mobile",
          "browser": "Chrome", "referrer": "ad", "session_duration": 40, "geo_location": "IN",
@@ -94,3 +96,27 @@ def test_snapshots_keep_exact_bodies_and_utc_names(spark, frame, scratch):
     assert responses.save_snapshots(frame, dest) == 0
     back = {r.response_id: r.body for r in responses.read_snapshots(spark, dest).collect()}
     assert back == {1: ROWS[0][3], 2: ROWS[1][3]}
+
+
+def test_daily_run_from_the_feed_service(spark, scratch):
+    day, empty_day = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+    canned = {
+        ("/loginUsers", "2026-07-01"): (200, json.dumps([LOGIN])),
+        ("/productUsers", "2026-07-01"): (200, json.dumps([VIEW])),
+        ("/checkoutUsers", "2026-07-01"): (200, json.dumps([CHECKOUT])),
+        ("/loginUsers", "2026-07-02"): (200, json.dumps([LOGIN])),
+        ("/productUsers", "2026-07-02"): (200, "[]"),
+        ("/checkoutUsers", "2026-07-02"): (200, "[]"),
+    }
+    out = {r.ds: (r.checkout_total, r.route, r.login_count, r.product_count, r.checkout_count)
+           for r in run_feeds_from_service(spark, "http://feeds.invalid", [day, empty_day],
+                                           scratch + "/service-run",
+                                           transport=MappingTransport(canned)).collect()}
+    assert out == {day: (99.5, "merge_data", 1, 1, 1),
+                   empty_day: (0.0, "alarming_situation", None, None, None)}
+
+
+def test_failed_requests_fail_the_run(spark, scratch):
+    with pytest.raises(RuntimeError):
+        run_feeds_from_service(spark, "http://feeds.invalid", [dt.date(2026, 7, 3)],
+                               scratch + "/service-fail", transport=MappingTransport({}))
