@@ -120,8 +120,9 @@ def test_feed_daily_run_matches_lazy_counts_and_reruns(spark, small_root, scratc
     assert run == lazy
     assert sorted(tuple(r) for r in daily.run_feed_days(spark, feeds, root).collect()) == run
     alarms = {r[0] for r in run if r[2] == "alarming_situation"}
-    docs = {d[3:] for d in os.listdir(os.path.join(root, "documents")) if d.startswith("ds=")}
-    assert not alarms & {dt.date.fromisoformat(d) for d in docs}
+    doc_path = os.path.join(root, "documents")
+    stored = daily.read_documents(spark, doc_path, spark.read.json(doc_path).schema)
+    assert not alarms & {r.ds for r in stored.select("ds").collect()}
     status = spark.read.json(os.path.join(root, "status"))
     assert status.count() == len(run)
 
@@ -162,3 +163,20 @@ def test_gold_previews_are_the_top_rows(spark, small_root):
     daily_rows = retail_plans.daily_sales_plan(spark, small_root).collect()
     top = retail_plans.top_days_plan(spark, small_root).collect()
     assert [tuple(r) for r in top] == [tuple(r) for r in daily_rows[:10]]
+
+
+def test_rerun_that_alarms_a_day_replaces_its_document(spark, small_root, scratch):
+    feeds = read_feeds(spark, small_root)
+    root = _run_dir(scratch, "flip")
+    first = {r.ds: r.route for r in daily.run_feed_days(spark, feeds, root).collect()}
+    merged_day = sorted(d for d, route in first.items() if route == "merge_data")[0]
+    # The same feeds without that day's checkouts: the day now alarms.
+    changed = dict(feeds)
+    changed["checkout"] = feeds["checkout"].filter(F.col("ds") != F.lit(merged_day))
+    second = {r.ds: r.route for r in daily.run_feed_days(spark, changed, root).collect()}
+    assert second[merged_day] == "alarming_situation"
+    schema = spark.read.json(os.path.join(root, "documents")).schema
+    days_with_docs = {r.ds for r in daily.read_documents(
+        spark, os.path.join(root, "documents"), schema).select("ds").collect()}
+    assert merged_day not in days_with_docs
+    assert days_with_docs == {d for d, route in second.items() if route == "merge_data"}
