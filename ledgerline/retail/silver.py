@@ -105,8 +105,12 @@ class RetailSilver:
 
     # -- silver tables --------------------------------------------------
     def silver_orders(self) -> DataFrame:
-        orders = attach_first_child(self.orders_with_product(),
-                                    self.payments_with_known_order(),
+        # For a valid order, its clean payments are exactly its payments of
+        # known orders, so the first clean payment is attached directly and
+        # the valid orders are not computed a second time for a semi join.
+        payments = (self.payments_with_known_order() if self.keep is not None
+                    else self.clean_payments())
+        orders = attach_first_child(self.orders_with_product(), payments,
                                     "order_id", "payment_id", PAYMENT_FIELDS)
         orders = orders.withColumn("revenue", F.col("order_amount"))
         return stamp(orders, "silver_processed_at", self.run_at)
