@@ -34,9 +34,13 @@ DOCUMENT_ARRAYS = {"login": "login_users", "product": "product_users",
                    "checkout": "checkout_users"}
 
 
-def current_rows(feed: DataFrame) -> DataFrame:
-    """Rows of the latest landing of each ``ds``, exact repeats once."""
-    return latest_landing(feed, "ds", "fetched_at")
+def current_rows(feed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Rows of the latest landing of each ``ds``, exact repeats once.
+
+    ``distinct=False`` keeps exact repeats, for sides that are only matched
+    against (see ``latest_landing``).
+    """
+    return latest_landing(feed, "ds", "fetched_at", distinct=distinct)
 
 
 def current_feeds(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -54,7 +54,7 @@ def rank_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def latest_landing(df: DataFrame, day_col: str = "ds",
                    landed_col: str = "fetched_at",
-                   max_days: int = 1_000_000) -> DataFrame:
+                   max_days: int = 1_000_000, distinct: bool = True) -> DataFrame:
     """Rows of the latest landing of each day, exact repeats collapsed.
 
     A feed day can be landed several times (a rerun the same morning, a
@@ -65,9 +65,11 @@ def latest_landing(df: DataFrame, day_col: str = "ds",
     join.  Beyond the bound the join falls back to a shuffle join.  Exact
     repeated rows (retries) are removed with a distinct that pre-aggregates
     on the map side, so a row repeated many times collapses before the
-    shuffle.
+    shuffle.  ``distinct=False`` keeps exact repeats, for callers that only
+    look rows up (a repeat cannot change which row matches first) and so can
+    skip that shuffle.
     """
     latest = df.groupBy(day_col).agg(F.max(landed_col).alias(landed_col))
     current = df.join(bounded_broadcast(latest, max_days),
                       on=[day_col, landed_col], how="left_semi")
-    return current.distinct()
+    return current.distinct() if distinct else current

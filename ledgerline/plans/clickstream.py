@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..clickstream import activity, documents, funnel, gate, propensity
-from ..clickstream.feeds import current_feeds, landing_summary, requested_days
+from ..clickstream.feeds import current_feeds, current_rows, landing_summary, requested_days
 from ..sources.tables import read_feeds
 
 
@@ -50,8 +50,12 @@ def feed_window_plan(spark: SparkSession, root: str, start: dt.date = dt.date(20
 
 
 def link_funnel_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
-    return funnel.link_funnel(cur["login"], cur["product"], cur["checkout"])
+    raw = read_feeds(spark, root)
+    # Views and checkouts are only matched against, so their exact repeats
+    # need not be removed; logins are the output rows and are deduplicated.
+    return funnel.link_funnel(current_rows(raw["login"]),
+                              current_rows(raw["product"], distinct=False),
+                              current_rows(raw["checkout"], distinct=False))
 
 
 def funnel_conversion_daily_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +71,9 @@ def new_user_conversion_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abandoned_carts_daily_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
-    return funnel.abandoned_carts_daily(cur["product"], cur["checkout"])
+    raw = read_feeds(spark, root)
+    return funnel.abandoned_carts_daily(current_rows(raw["product"]),
+                                        current_rows(raw["checkout"], distinct=False))
 
 
 def device_browser_mix_plan(spark: SparkSession, root: str) -> DataFrame:
