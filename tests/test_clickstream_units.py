@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.clickstream import activity, documents, gate
+from ledgerline.clickstream import activity, documents, funnel, gate
 from ledgerline.clickstream.feeds import FIELDS, EVENT_TIME, current_feeds, requested_days
 from ledgerline.plans import clickstream as plans
 from ledgerline.sources.tables import read_csv, read_feeds
@@ -88,3 +88,43 @@ def test_csv_extracts_read_as_text_or_declared_types(spark, scratch):
         ("1", " 12.50\t", None), ("2", "abc", "a, b")]
     typed = read_csv(spark, path, "order_id BIGINT, order_amount STRING, order_note STRING")
     assert [r.order_id for r in typed.collect()] == [1, 2]
+
+
+def test_funnel_edge_cases(spark):
+    # Made-up events: one user logs in twice two minutes apart; one view
+    # follows both logins; the carted view's checkout falls after midnight and
+    # lands on the next day; a second user's checkout has no value.
+    fetched = dt.datetime(2026, 7, 2, 0, 5)
+    d1, d2 = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+
+    def t(hour, minute):
+        return dt.datetime(2026, 7, 1) + dt.timedelta(hours=hour, minutes=minute)
+
+    logins = spark.createDataFrame([
+        (d1, fetched, "u1", t(23, 40), "mobile", "Chrome", "ad", 60, "IN", True),
+        (d1, fetched, "u1", t(23, 42), "mobile", "Chrome", "ad", 60, "IN", True),
+        (d1, fetched, "u2", t(10, 0), "desktop", "Edge", None, 30, None, False),
+    ], "ds date, fetched_at timestamp, user_id string, login_time timestamp_ntz, device string, "
+       "browser string, referrer string, session_duration int, geo_location string, "
+       "is_new_user boolean")
+    views = spark.createDataFrame([
+        (d1, fetched, "u1", t(23, 47), 5000, 10, 50, 0, False, True),
+        (d1, fetched, "u2", t(10, 5), 6000, 10, 50, 0, False, True),
+    ], "ds date, fetched_at timestamp, user_id string, view_time timestamp_ntz, product_id int, "
+       "time_on_page int, scroll_depth_percent int, clicked_recommendations int, "
+       "added_to_wishlist boolean, added_to_cart boolean")
+    checkouts = spark.createDataFrame([
+        (d2, fetched, "u1", t(24, 0), 1, 80.0, "upi", False, False),
+        (d1, fetched, "u2", t(10, 12), 1, None, "cod", False, False),
+    ], "ds date, fetched_at timestamp, user_id string, checkout_time timestamp_ntz, "
+       "items_in_cart int, total_value double, payment_method string, coupon_used boolean, "
+       "abandoned_cart boolean")
+    rows = sorted((r.user_id, r.login_time, r.view_time, r.checkout_time, r.total_value)
+                  for r in funnel.link_funnel(logins, views, checkouts).collect())
+    assert rows == [("u1", t(23, 40), t(23, 47), t(24, 0), 80.0),
+                    ("u1", t(23, 42), t(23, 47), t(24, 0), 80.0),
+                    ("u2", t(10, 0), t(10, 5), t(10, 12), None)]
+    daily = {r.ds: (r.with_checkout, r.checkout_value)
+             for r in funnel.funnel_conversion_daily(
+                 funnel.link_funnel(logins, views, checkouts)).collect()}
+    assert daily == {d1: (3, 160.0)}
