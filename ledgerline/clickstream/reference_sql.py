@@ -11,7 +11,7 @@ _LOGIN = ("user_id", "login_time", "device", "browser", "referrer", "session_dur
           "geo_location", "is_new_user")
 
 
-def _current(table: str, alias: str) -> str:
+def load_current_feeds(table: str, alias: str) -> str:
     return f"""{alias} AS (
   SELECT DISTINCT t.* FROM {table} t
   JOIN (SELECT ds, max(fetched_at) AS latest FROM {table} GROUP BY ds) x

@@ -16,7 +16,9 @@ from ..clickstream.feeds import current_feeds, current_rows, landing_summary, re
 from ..sources.tables import read_feeds
 
 
-def _current(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+def load_current_feeds(spark: SparkSession,
+                       root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The landed feed tables in ``root`` and their current rows."""
     raw = read_feeds(spark, root)
     return raw, current_feeds(raw)
 
@@ -26,7 +28,7 @@ def land_feed_days_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkout_total_plan(spark: SparkSession, root: str) -> DataFrame:
-    raw, cur = _current(spark, root)
+    raw, cur = load_current_feeds(spark, root)
     return gate.checkout_total(cur["checkout"], requested_days(raw))
 
 
@@ -39,13 +41,13 @@ def daily_status_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_feeds_plan(spark: SparkSession, root: str) -> DataFrame:
-    raw, cur = _current(spark, root)
+    raw, cur = load_current_feeds(spark, root)
     return documents.merge_feeds(cur, requested_days(raw))
 
 
 def feed_window_plan(spark: SparkSession, root: str, start: dt.date = dt.date(2026, 7, 10),
                      end: dt.date = dt.date(2026, 7, 12), limit: int | None = 50) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.feed_window(cur["login"], start, end, limit)
 
 
@@ -77,38 +79,38 @@ def abandoned_carts_daily_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_browser_mix_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.device_browser_mix(cur["login"])
 
 
 def user_activity_summary_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.user_activity_summary(cur["login"], cur["product"], cur["checkout"])
 
 
 def product_view_engagement_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.product_view_engagement(cur["product"])
 
 
 def hourly_login_profile_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.hourly_login_profile(cur["login"])
 
 
 def user_sessions_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.user_sessions(cur["login"], cur["product"], cur["checkout"])
 
 
 def coviewed_product_pairs_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.coviewed_product_pairs(cur["product"])
 
 
 def feed_day_counts_plan(spark: SparkSession, root: str) -> DataFrame:
     """Per requested day, the gate and the sizes of the day's document."""
-    raw, cur = _current(spark, root)
+    raw, cur = load_current_feeds(spark, root)
     days = requested_days(raw)
     routed = gate.checkout_gate(gate.checkout_total(cur["checkout"], days))
     counts = documents.document_counts(cur, days)
@@ -122,6 +124,6 @@ def feed_day_counts_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def cart_propensity_model_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every current view with its modelled cart probability."""
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     result = propensity.train_cart_propensity(cur["product"])
     return result.scored.withColumn("held_out_auc", F.lit(result.held_out_auc))

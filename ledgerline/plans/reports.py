@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..clickstream import activity
 from ..retail import analytics, approx, audits, marts
 from ..sources.tables import RETAIL_TABLES, read_table
-from .clickstream import _current
+from .clickstream import load_current_feeds
 from .retail import retail_silver
 
 
@@ -114,12 +114,12 @@ def sample_orders_by_category_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_unique_users_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.approx_daily_unique_users(cur["login"])
 
 
 def approx_top_viewed_products_plan(spark: SparkSession, root: str) -> DataFrame:
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return activity.top_viewed_products(cur["product"])
 
 

@@ -10,7 +10,7 @@ from ..clickstream.feeds import FEED_NAMES
 from ..session import scratch_path
 from ..sources.tables import FEED_TABLES, read_table, table_path
 from ..streaming import feeds as streams
-from .clickstream import _current
+from .clickstream import load_current_feeds
 
 
 def _sources(spark: SparkSession, root: str):
@@ -58,6 +58,6 @@ def stream_view_checkout_join_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def view_checkout_pairs_plan(spark: SparkSession, root: str) -> DataFrame:
     """The same pairs computed as one batch plan over the current feeds."""
-    _, cur = _current(spark, root)
+    _, cur = load_current_feeds(spark, root)
     return streams.view_checkout_pairs(cur["product"], cur["checkout"]).filter(
         F.col("user_id").isNotNull())

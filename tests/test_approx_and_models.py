@@ -32,7 +32,7 @@ def test_approx_kpi_on_no_orders(spark, mid_root):
 def test_daily_unique_users_within_five_percent(spark, mid_root):
     est = {r.ds: (r.logins, r.users_estimate)
            for r in plans.approx_daily_unique_users_plan(spark, mid_root).collect()}
-    _, cur = click_plans._current(spark, mid_root)
+    _, cur = click_plans.load_current_feeds(spark, mid_root)
     exact = {r.ds: (r.logins, r.users) for r in cur["login"].groupBy("ds").agg(
         F.count(F.lit(1)).alias("logins"), F.count_distinct("user_id").alias("users")).collect()}
     assert set(est) == set(exact)
@@ -58,7 +58,7 @@ def test_quantiles_are_actual_amounts_within_rank_error(spark, mid_root):
 
 
 def test_top_viewed_products_thresholds(spark, mid_root):
-    _, cur = click_plans._current(spark, mid_root)
+    _, cur = click_plans.load_current_feeds(spark, mid_root)
     views = cur["product"]
     total = views.count()
     exact = {r.product_id: r["count"] for r in views.filter(F.col("product_id").isNotNull())

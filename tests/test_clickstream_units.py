@@ -48,7 +48,7 @@ def test_documents_split_into_buckets_keep_every_row(spark, small_root):
 
 def test_gate_alarms_on_days_without_positive_checkouts(spark, mid_root):
     rows = {r.ds: (r.total, r.route) for r in plans.checkout_gate_plan(spark, mid_root).collect()}
-    _, cur = plans._current(spark, mid_root)
+    _, cur = plans.load_current_feeds(spark, mid_root)
     per_day = {r.ds: (r.n, r.valued) for r in cur["checkout"].groupBy("ds").agg(
         F.count(F.lit(1)).alias("n"), F.count("total_value").alias("valued")).collect()}
     for ds, (total, route) in rows.items():
@@ -66,7 +66,7 @@ def test_status_names_the_day(spark, small_root):
 
 
 def test_feed_window_parameters(spark, small_root):
-    _, cur = plans._current(spark, small_root)
+    _, cur = plans.load_current_feeds(spark, small_root)
     logins = cur["login"]
     default = activity.feed_window(logins, dt.date(2026, 7, 1), dt.date(2026, 8, 31), 0)
     assert default.count() == 50
