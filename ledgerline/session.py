@@ -30,14 +30,44 @@ DEFAULT_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of input.
+
+    The initial shuffle partition count is large enough that each reducer
+    starts near ``target_bytes`` of input (adaptive execution then merges
+    small partitions and splits skewed ones at that advisory size), scans are
+    split at the same size, and a partition counts as skewed when it is five
+    times the median and over twice the target.  For 100 TB this gives about
+    409,600 partitions, capped at 200,000.
+    """
+    partitions = max(200, min(200_000, -(-input_bytes // target_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerline",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the library defaults applied."""
+                  extra_conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or fetch a session with the library defaults applied.
+
+    ``input_bytes`` (the size of the tables a run reads) sizes shuffles and
+    scans through ``scale_conf``; explicit settings win over it.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes is not None:
+        conf.update(scale_conf(input_bytes))
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

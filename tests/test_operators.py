@@ -139,3 +139,10 @@ def test_latest_landing_replaces_whole_days(spark):
     df = spark.createDataFrame(rows, "ds date, fetched_at timestamp, v string")
     assert sorted(tuple(r) for r in latest_landing(df).collect()) == [
         (d1, late, "c"), (d2, early, "x")]
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from ledgerline.session import scale_conf
+    assert scale_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_conf(1024**4)["spark.sql.shuffle.partitions"] == "4096"
+    assert scale_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == "200000"
