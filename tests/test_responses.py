@@ -14,6 +14,7 @@ import pytest
 from ledgerline.clickstream.daily import run_feeds_from_service
 from ledgerline.sources import responses
 from ledgerline.sources.http_feed import MappingTransport
+from ledgerline.sources.tables import read_table
 
 LOGIN = {"user_id": "user_1", "login_time": "2026-07-01T10:00:00", "device": "mobile",
          "browser": "Chrome", "referrer": "ad", "session_duration": 40, "geo_location": "IN",
@@ -120,3 +121,19 @@ def test_failed_requests_fail_the_run(spark, scratch):
     with pytest.raises(RuntimeError):
         run_feeds_from_service(spark, "http://feeds.invalid", [dt.date(2026, 7, 3)],
                                scratch + "/service-fail", transport=MappingTransport({}))
+
+
+def test_invariants_on_odd_responses(spark, odd_root):
+    raw = read_table(spark, odd_root, "feed_responses")
+    verdicts = responses.validate(raw).collect()
+    assert len(verdicts) == raw.count()
+    for v in verdicts:
+        counts = (v.login_count, v.product_count, v.checkout_count)
+        if v.outcome != "ok":
+            assert counts == (None, None, None)
+        if v.status_code != 200:
+            assert v.outcome == "http_error"
+    ok_logins = {v.response_id: v.login_count for v in verdicts
+                 if v.outcome == "ok" and v.login_count is not None}
+    records = responses.records(raw, "login").groupBy("response_id").count().collect()
+    assert {r.response_id: r["count"] for r in records} == {k: n for k, n in ok_logins.items() if n}
