@@ -92,11 +92,11 @@ def feed_window(logins: DataFrame, start: dt.date | None = None,
     if end < start:
         raise ValueError(f"end date {end} is before start date {start}")
     n = limit or DEFAULT_ROW_LIMIT
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    # Wall-clock bounds as TIMESTAMP_NTZ text, so no time zone shifts them.
+    lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(end + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     t = F.col("login_time")
-    kept = logins.filter((t >= F.lit(lo).cast("timestamp_ntz"))
-                         & (t < F.lit(hi).cast("timestamp_ntz")))
+    kept = logins.filter((t >= lo) & (t < hi))
     order = [t.asc(), F.col("user_id").asc_nulls_last(), F.col("device").asc_nulls_last(),
              F.col("browser").asc_nulls_last(), F.col("referrer").asc_nulls_last(),
              F.col("geo_location").asc_nulls_last(), F.col("session_duration").asc_nulls_last(),

@@ -26,8 +26,8 @@ PAYMENT_FIELDS = ("payment_method", "payment_status")
 
 
 def run_timestamp() -> dt.datetime:
-    """One timestamp for a whole run, in UTC, without sub-second noise."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    """One instant for a whole run (UTC, whole seconds, zone-aware)."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def stamp(df: DataFrame, name: str, at: dt.datetime) -> DataFrame:

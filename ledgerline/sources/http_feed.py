@@ -111,7 +111,7 @@ class FeedServiceReader(DataSourceReader):
             payload["limit"] = self.limit
         status, body = self.transport(self.base_url + partition.endpoint, payload,
                                       self.headers, self.timeout)
-        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        fetched_at = dt.datetime.now(dt.timezone.utc)
         yield (partition.endpoint, partition.day, int(status), body, fetched_at)
 
 
