@@ -124,6 +124,16 @@ def test_connected_components_matches_union_find(spark):
     assert got == expected
 
 
+def test_long_chain_is_one_component(spark):
+    order = list(range(1000))
+    random.Random(3).shuffle(order)
+    place = {v: i for i, v in enumerate(order)}
+    df = spark.createDataFrame([(v, f"a{(place[v] + 1) // 2}", f"b{place[v] // 2}") for v in order],
+                               "id long, a string, b string")
+    got = connected_components(df, "id", {"a": F.col("a"), "b": F.col("b")})
+    assert {r.component for r in got.collect()} == {0} and got.count() == 1000
+
+
 def test_dedupe_is_deterministic_and_nulls_last(spark):
     df = spark.createDataFrame([(1, None, "b"), (1, "a", None), (1, "a", "c"), (2, None, None)],
                                "k long, x string, y string")
