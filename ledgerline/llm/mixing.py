@@ -140,6 +140,17 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float = 1.5,
     return mix, plan.select(F.col("doc").alias(id_col), "size", "source", "source_size", "target")
 
 
+def mixed_documents(docs: DataFrame, weights: list[float], **options) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, as often as it starts them.
+
+    A document cut off by the end of its source's share stays whole.
+    Documents without words are not in the mix; rows that repeat an id come together.
+    """
+    mix, _ = mix_sources(docs, weights, **options)
+    starts = mix.filter("piece_start = 0").select("doc_id", "epoch").distinct().select("doc_id")
+    return docs.join(starts, "doc_id").select(*[docs[c] for c in docs.columns])
+
+
 def mixed_corpus(spark, root: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's target."""
     mix, plan = mix_sources(read_corpus(spark, root), weights=[5, 2, 1])
