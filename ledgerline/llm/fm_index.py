@@ -101,34 +101,37 @@ class FMIndex:
 
         Together they cover every such sequence of ``length`` words.  Each
         search runs from right to left as far as a smaller document has the
-        words.  Where it stops, a short probe tells whether the stopping word
-        ends all longer matches; usually it does, and the search jumps over it.
+        words.  Where it stops, probes of a few words from the stopping word on
+        find how far to the right a match with that word can reach, and the
+        next search begins there.
         """
         text = np.flatnonzero(self.sizes >= length)
         begin, end = self.starts[text], self.starts[text] + self.sizes[text]
         at, lo, hi = end.copy(), np.zeros_like(end), np.full_like(end, len(self.codes))
-        stop_at, resume = np.full_like(end, -1), np.zeros_like(end)  # of a running probe
+        # of running probes: the stopping word, and numbers of words from it that match and that don't
+        stop, good, bad = np.full_like(end, -1), np.zeros_like(end), np.zeros_like(end)
         found = []
         while len(text):
             new_lo, new_hi = self._extend(self.codes[at - 1], lo, hi)
             ok = self._owner(new_lo, new_hi) < self.owners[text]
-            at, lo, hi = np.where(ok, at - 1, at), np.where(ok, new_lo, lo), np.where(ok, new_hi, hi)
-            probing = stop_at >= 0
-            full = ok & ~probing & (at == begin)
-            failed = ~ok & ~probing
+            at, lo, hi = at - ok, np.where(ok, new_lo, lo), np.where(ok, new_hi, hi)
+            probing = stop >= 0
+            full, failed = ok & ~probing & (at == begin), ~ok & ~probing
             report = (full | failed) & (end - at >= length)
-            found.append((text[report], at[report] - begin[report], end[report] - begin[report]))
-            stop = at - 1
-            retry = np.where(end - at >= length, np.minimum(end - 1, stop + length), end - 1)
-            probe = failed & (stop + PROBE < retry)
-            passed, blocked = probing & ok & (at == stop_at), probing & ~ok
-            fresh = np.where(passed, resume, np.where(blocked, end - 1, retry))
-            resume = np.where(probe, retry, resume)
-            stop_at = np.where(probe, stop, np.where(passed | blocked, -1, stop_at))
-            end = np.where(probe, stop + PROBE, np.where((failed & ~probe) | passed | blocked, fresh, end))
-            moved = failed | passed | blocked
-            at, lo, hi = np.where(moved, end, at), np.where(moved, 0, lo), np.where(moved, len(self.codes), hi)
-            go = ~full & ((stop_at >= 0) | (end - begin >= length))
-            text, begin, end, at, lo, hi, stop_at, resume = (
-                v[go] for v in (text, begin, end, at, lo, hi, stop_at, resume))
+            if report.any():
+                found.append((text[report], at[report] - begin[report], end[report] - begin[report]))
+            passed, blocked = probing & ok & (at == stop), probing & ~ok
+            good = np.where(passed, end - stop, np.where(failed, 0, good))
+            bad = np.where(blocked, end - stop, np.where(failed, np.minimum(end - at + 1, length + 1), bad))
+            stop = np.where(failed, at - 1, stop)
+            turn = failed | passed | blocked
+            settled = turn & (bad - good <= 1)
+            size = np.where(good == 0, np.minimum(PROBE, bad // 2), (good + bad) // 2)
+            end = np.where(settled, stop + good, np.where(turn, stop + size, end))
+            over = full | (turn & (stop + bad - 1 - begin < length))
+            stop = np.where(settled, -1, stop)
+            at, lo, hi = np.where(turn, end, at), np.where(turn, 0, lo), np.where(turn, len(self.codes), hi)
+            if over.any():
+                text, begin, end, at, lo, hi, stop, good, bad = (
+                    v[~over] for v in (text, begin, end, at, lo, hi, stop, good, bad))
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3

@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,16 @@ from ..session import stored
 from .fm_index import FMIndex
 from .words import gram_hashes, hash_words, inside, joined, mix, read_corpus, slices, split_words
 
-SHARD_WORDS = 300_000
+SHARD_WORDS = 600_000
 HOT_DOCS = 500
 
 
 def _runs(h: np.ndarray, counts: np.ndarray, length: int, n: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows filed under one n-gram: ``text, key, first window, last window``."""
+    """Runs of windows filed under one n-gram: ``text, key, first window, last window``.
+
+    A text that repeats itself files many windows under one n-gram; its runs
+    are cut after ``2 * length`` windows.
+    """
     starts = inside(counts, length)
     if not len(starts):
         return (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
@@ -43,6 +48,8 @@ def _runs(h: np.ndarray, counts: np.ndarray, length: int, n: int) -> tuple[np.nd
     text = np.repeat(np.arange(len(counts)), counts)[starts]
     new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (starts[1:] != starts[:-1] + 1)
                                          | (text[1:] != text[:-1])]))
+    place = np.arange(len(starts)) - np.repeat(new, np.diff(np.append(new, len(starts))))
+    new = np.flatnonzero(place % (2 * length) == 0)
     last = np.append(new[1:], len(starts)) - 1
     return text[new], key[new], starts[new], starts[last]
 
@@ -138,7 +145,11 @@ def _piece_batches(batches, length: int, n: int, with_words: bool) -> Iterator[p
 
 
 def _index_batches(batches, length: int) -> Iterator[pa.RecordBatch]:
-    """Build an index for every few hundred thousand words, never parting the pieces of a key."""
+    """Build an index for every few hundred thousand words, never parting the pieces of a key.
+
+    Windows are in no other piece than those of their key, so a key with one
+    piece needs no search.
+    """
     held: list[tuple[int, int, bytes, bytes]] = []
     size = 0
 
@@ -148,13 +159,16 @@ def _index_batches(batches, length: int) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([held[i][2] for i in piece], pa.binary()), pa.array(start), pa.array(stop)],
                                           ["digest", "start", "stop"])
 
-    for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "key", "digest", "words"))):
-            if size > SHARD_WORDS and row[1] != held[-1][1]:
-                yield searched()
-                held, size = [], 0
-            held.append(row)
-            size += len(row[3]) // 4
+    rows = (row for batch in batches
+            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "key", "digest", "words"))))
+    for _, group in groupby(rows, key=lambda row: row[1]):
+        group = list(group)
+        if len(group) > 1:
+            held += group
+            size += sum(len(row[3]) // 4 for row in group)
+        if size > SHARD_WORDS:
+            yield searched()
+            held, size = [], 0
     if held:
         yield searched()
 
