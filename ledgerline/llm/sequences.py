@@ -29,7 +29,7 @@ from ..session import scratch_path, stored
 from .words import read_corpus, slices, split_words
 
 ROWS = 64
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 
 
 class WordTokenizer:
