@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import value_or_zero
 from ..operators.asof import epoch_micros
 from ..operators.sessions import sessionize
+from ..session import stored
 
 DEFAULT_ROW_LIMIT = 50
 COVIEW_SECONDS = 600
@@ -136,20 +137,22 @@ def coviewed_product_pairs(views: DataFrame, within_seconds: int = COVIEW_SECOND
     width = within_seconds * 1_000_000
     v = (views.filter(F.col("product_id").isNotNull() & F.col("view_time").isNotNull()
                       & F.col("user_id").isNotNull())
-              .select("user_id", "product_id", epoch_micros("view_time").alias("us")))
+              .select("user_id", "product_id", epoch_micros("view_time").alias("us"))
+              .groupBy("user_id", "product_id", "us").agg(F.count("*").alias("n")))
     v = v.withColumn("bucket", F.floor(F.col("us") / F.lit(width)))
-    left = v.select("user_id", "bucket", F.col("product_id").alias("pa"), F.col("us").alias("ta"))
+    left = v.select("user_id", "bucket", F.col("product_id").alias("pa"), F.col("us").alias("ta"), F.col("n").alias("na"))
     right = v.select("user_id", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("bucket"),
-                     F.col("product_id").alias("pb"), F.col("us").alias("tb"))
+                     F.col("product_id").alias("pb"), F.col("us").alias("tb"), F.col("n").alias("nb"))
     pairs = left.join(right, on=["user_id", "bucket"], how="inner").filter(
         (F.col("pa") != F.col("pb"))
         & ((F.col("ta") < F.col("tb")) | ((F.col("ta") == F.col("tb")) & (F.col("pa") < F.col("pb"))))
         & (F.col("tb") - F.col("ta") <= F.lit(width)))
     keyed = pairs.select("user_id", F.least("pa", "pb").alias("product_a"),
-                         F.greatest("pa", "pb").alias("product_b"))
+                         F.greatest("pa", "pb").alias("product_b"),
+                         (F.col("na") * F.col("nb")).alias("n"))
     # Pre-aggregate per user and pair, then per pair.
     per_user = keyed.groupBy("product_a", "product_b", "user_id").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.sum("n").alias("n"))
     out = per_user.groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("users"), F.sum("n").alias("co_views"))
     return out.filter(F.col("users") >= F.lit(min_users))
@@ -172,9 +175,8 @@ def top_viewed_products(views: DataFrame, share: float = 0.01) -> DataFrame:
 
     Per-product counts are summed map-side before the shuffle, so the
     aggregation is exact and never gathers a popular product's rows.  The
-    total is one scalar computed over the same column-pruned scan.
+    total is the sum of the stored counts, so the views are read once.
     """
-    counts = (views.filter(F.col("product_id").isNotNull())
-                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("views_estimate")))
-    total = views.count()
-    return counts.filter(F.col("views_estimate") >= F.lit(share * total))
+    counts = stored(views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views_estimate")), "product-views")
+    total = counts.agg(F.sum("views_estimate")).first()[0] or 0
+    return counts.filter(F.col("product_id").isNotNull()).filter(F.col("views_estimate") >= F.lit(share * total))

@@ -21,10 +21,10 @@ NUMBER_PADDING = " \t"
 # Plain decimal or exponent notation, optionally signed, or one of the
 # special values read as IEEE values: NaN and (signed) Infinity.
 NUMBER_PATTERN = (r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-                  r"|NaN|[+-]?Infinity)$")
+                  r"|NaN|[+-]?Infinity)\z")
 # The date part: yyyy-M-d with one- or two-digit month and day.  It may be
 # followed by a space or 'T' and anything (a time part).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def strip_padding(c: Column | str) -> Column:

@@ -69,15 +69,14 @@ def next_within(left: DataFrame, right: DataFrame, key: str, left_time: str,
     usable = F.col(key).isNotNull() & F.col(left_time).isNotNull()
     lrow = F.struct(*[F.col(c) for c in left.columns])
     # Left rows without a key or time can match nothing; they stay in the
-    # same pass under a NULL key, spread over buckets by a row hash so they
-    # never gather in one window partition.
+    # same pass under a NULL key, each row in a group of its own.
     lside = left.select(
         F.when(usable, F.col(key)).alias("__k"),
         F.when(usable, left_t).alias("__t"),
         F.lit(0).alias("__kind"),
         lrow.alias("__l"),
         F.when(usable, F.floor(left_t / F.lit(width)))
-         .otherwise(F.pmod(F.xxhash64(lrow), F.lit(4096))).alias("__b"))
+         .otherwise(F.xxhash64(lrow)).alias("__b"))
 
     right_t = epoch_micros(right_time)
     rside = (right.filter(F.col(key).isNotNull() & F.col(right_time).isNotNull())

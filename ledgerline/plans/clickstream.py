@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,28 @@ from ..clickstream.feeds import current_feeds, current_rows, landing_summary, re
 from ..sources.tables import read_feeds
 
 
-def load_current_feeds(spark: SparkSession,
-                       root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+class CurrentFeeds(Mapping):
+    """Current rows of each feed, prepared when a plan first asks for them."""
+
+    def __init__(self, raw: Mapping[str, DataFrame]):
+        self.raw, self.ready = raw, {}
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        if feed not in self.ready:
+            self.ready[feed] = current_feeds({feed: self.raw[feed]})[feed]
+        return self.ready[feed]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.raw)
+
+    def __len__(self) -> int:
+        return len(self.raw)
+
+
+def load_current_feeds(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], CurrentFeeds]:
     """The landed feed tables in ``root`` and their current rows."""
     raw = read_feeds(spark, root)
-    return raw, current_feeds(raw)
+    return raw, CurrentFeeds(raw)
 
 
 def land_feed_days_plan(spark: SparkSession, root: str) -> DataFrame:

@@ -69,8 +69,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count(F.lit(1)).alias("row_count"),
             F.count(F.when(F.col("value").isNull(), 1)).alias("null_count"),
             F.count_distinct("value").alias("distinct_values"))
-        parts.append(stats.select(F.lit(table_name).alias("table_name"), "column_name",
-                                  "row_count", "null_count", "distinct_values"))
+        # Every column has a row, also when the table is empty.
+        names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_values")]
+        parts.append(names.join(stats, "column_name", "left").select(
+            F.lit(table_name).alias("table_name"), "column_name", *numbers))
     return union_all(parts)
 
 

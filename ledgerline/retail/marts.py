@@ -160,7 +160,7 @@ def revenue_reconciliation(marts: dict[str, DataFrame]) -> DataFrame:
     a, b = F.col("mart_revenue"), F.col("kpi_revenue")
     revenue_ok = (
         (a.isNull() & b.isNull())
-        | (F.isnan(a) & F.isnan(b))
+        | (a == b)  # NaN and equal infinities included
         | (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
     )
     consistent = (F.col("mart_orders") == F.col("kpi_orders")) & F.coalesce(revenue_ok, F.lit(False))

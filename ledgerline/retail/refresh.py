@@ -13,11 +13,14 @@ import datetime as dt
 import time
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ..sources.layers import LayerStore, export_table, has_data_files, schema_differences
+from ..sources.tables import read_extract
 from . import audits, marts
 from .silver import RetailSilver, run_timestamp, stamp
 
@@ -34,9 +37,19 @@ def counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], COUNT_SCHEMA)
 
 
+def is_readable(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds finished data whose schema can be read."""
+    if not has_data_files(spark, path):
+        return False
+    try:
+        return bool(read_extract(spark, path).columns)
+    except (PySparkException, Py4JJavaError):
+        return False
+
+
 def input_readiness(spark: SparkSession, inputs: Mapping[str, str]) -> DataFrame:
-    """One row per expected input: present when it holds a non-empty data file."""
-    present = {name: has_data_files(spark, path) for name, path in inputs.items()}
+    """One row per expected input: present when it holds a readable data file."""
+    present = {name: is_readable(spark, path) for name, path in inputs.items()}
     ready = all(present.values())
     schema = StructType([StructField("input_name", StringType()),
                          StructField("present", BooleanType()),
@@ -49,7 +62,7 @@ def wait_for_inputs(spark: SparkSession, inputs: Mapping[str, str], poll_seconds
     """Poll until every input is present or the wait runs out."""
     deadline = time.monotonic() + timeout_seconds
     while True:
-        missing = [n for n, p in inputs.items() if not has_data_files(spark, p)]
+        missing = [n for n, p in inputs.items() if not is_readable(spark, p)]
         if not missing or time.monotonic() >= deadline:
             return input_readiness(spark, inputs)
         time.sleep(min(poll_seconds, max(0.0, deadline - time.monotonic())))
@@ -140,7 +153,7 @@ def retail_daily_refresh(spark: SparkSession, inputs: Mapping[str, str], store_r
     store = LayerStore(spark, store_root)
     for attempt in range(retries + 1):
         try:
-            raw = {name: spark.read.parquet(inputs[name]) for name in RETAIL_INPUTS}
+            raw = {name: read_extract(spark, inputs[name]) for name in RETAIL_INPUTS}
             bronze = ingest_bronze(store, raw, run_at)
             silver = build_silver(store, run_at)
             gold = build_gold(store)

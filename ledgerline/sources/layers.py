@@ -22,14 +22,19 @@ class SchemaMismatch(ValueError):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder matches ``path``, which may be a glob pattern."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.globStatus(hpath))
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one non-empty, non-hidden file."""
+    """True when ``path`` holds a finished, non-empty data file.
+
+    Hidden files count as absent, and so do files in hidden folders, where
+    running jobs keep unfinished parts.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,8 +43,9 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     files = fs.listFiles(hpath, True)
     while files.hasNext():
         status = files.next()
-        name = status.getPath().getName()
-        if status.getLen() > 0 and not name.startswith((".", "_")):
+        below = status.getPath().toUri().getPath()[len(fs.makeQualified(hpath).toUri().getPath()):]
+        names = below.strip("/").split("/") if below else [status.getPath().getName()]
+        if status.getLen() > 0 and not any(name.startswith((".", "_")) for name in names):
             return True
     return False
 
@@ -85,9 +91,22 @@ def conform_to(df: DataFrame, stored: StructType) -> DataFrame:
 
 
 def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
-    return any(f.replace("file://", "").startswith(target.replace("file://", "") + "/")
-               for f in df.inputFiles())
+    """True when the plan of ``df`` scans files at, below or around ``path``."""
+    spark = df.sparkSession
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = fs.makeQualified(hpath).toString() + "/"
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                roots = relation.location().rootPaths()
+                names = [roots.apply(k).toString() + "/" for k in range(roots.size())]
+                if any(n.startswith(target) or target.startswith(n) for n in names):
+                    return True
+    return False
 
 
 @dataclass
@@ -116,7 +135,7 @@ class LayerStore:
         out = df
         if files:
             out = out.coalesce(files)
-        writer = out.write.mode("overwrite").format(self.fmt)
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)

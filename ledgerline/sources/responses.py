@@ -39,6 +39,7 @@ CHECKOUT_RECORD = [("user_id", "string"), ("checkout_time", "timestamp_ntz"),
                    ("abandoned_cart", "boolean")]
 RECORDS = {"login": LOGIN_RECORD, "product": VIEW_RECORD, "checkout": CHECKOUT_RECORD}
 
+MAX_BODY_BYTES = (128 << 20) - 1024
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -56,8 +57,21 @@ def _section_array(v: Column, names: list[str]) -> Column:
 
 
 def parsed(responses: DataFrame) -> DataFrame:
-    """Responses with the parsed body in column ``doc`` (NULL if invalid)."""
-    return responses.withColumn("doc", F.try_parse_json("body"))
+    """Responses with the parsed body in column ``doc`` (NULL if invalid).
+
+    The body is parsed as the first of two elements of an array, so that text
+    after a complete value makes it invalid.  Repeated fields are valid JSON;
+    the last one counts.  A body larger than a parsed value can be stops the
+    run with an error.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = F.hex(F.xxhash64("body"))  # a mark that the body cannot hold by chance
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), end, F.lit('"]')))
+    complete = (F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2) \
+        & (F.try_variant_get(framed, "$[1]", "string") == end)
+    doc = F.when(F.octet_length("body") > MAX_BODY_BYTES, F.raise_error(F.lit("a response body exceeds 128 MiB"))
+                 .cast("variant")).when(complete, F.try_variant_get(framed, "$[0]", "variant"))
+    return responses.withColumn("doc", doc)
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:

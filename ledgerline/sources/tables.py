@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RETAIL_TABLES = {
     "customers": "retail_customers",
@@ -46,6 +47,18 @@ def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {short: read_table(spark, root, name) for short, name in FEED_TABLES.items()}
 
 
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw retail extract: CSV with a header line when named ``.csv``, else Parquet.
+
+    A CSV extract gives the same types as a Parquet one: ids are whole
+    numbers, everything else is text.
+    """
+    if not path.rstrip("/").endswith(".csv"):
+        return spark.read.parquet(path)
+    df = read_csv(spark, path)
+    return df.select(*[F.col(c).try_cast("bigint").alias(c) if c.endswith("_id") else F.col(c) for c in df.columns])
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a raw CSV extract with a header row.
 

@@ -40,6 +40,9 @@ from ..sources.feed_files import write_daily
 from ..sources.layers import path_exists
 
 FMT = "parquet"
+#: Rows that travel as JSON text keep their microseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
@@ -146,7 +149,7 @@ _NARROW = ["feed", "ds", "fetched_at", "row_text", "total_value"]
 def _narrow(stream: DataFrame, feed: str) -> DataFrame:
     """A common shape for all feeds: the whole row as text keeps rows distinct."""
     value = F.col("total_value") if feed == "checkout" else F.lit(None).cast("double")
-    row = F.to_json(F.struct(*[F.col(c) for c in stream.columns]))
+    row = F.to_json(F.struct(*[F.col(c) for c in stream.columns]), EXACT_TIMES)
     return stream.select(F.lit(feed).alias("feed"), "ds", "fetched_at",
                          row.alias("row_text"), value.alias("total_value"))
 
@@ -248,10 +251,10 @@ def view_checkout_stream(spark: SparkSession, sources: Mapping[str, str],
                          schemas: Mapping[str, StructType], out: str) -> str:
     """Maintain all view-checkout pairs of current rows, by the view's day.
 
-    A pair joins a view of day D to a checkout landed on D - 1, D or D + 1
-    (event times only run a little past midnight), so a batch touching
-    view days V and checkout days C recomputes the pairs of view days
-    V and C - 1 .. C + 1.
+    A landing of checkouts can add or remove pairs of views a little earlier,
+    whatever day these were landed for.  So the pairs of all view days are
+    computed anew that hold a view on a date with such checkouts among the
+    new rows or the rows they replace.
     """
     checkpoint_root(spark)
     tables = {f: os.path.join(out, "current", f) for f in ("product", "checkout")}
@@ -260,7 +263,7 @@ def view_checkout_stream(spark: SparkSession, sources: Mapping[str, str],
     for feed in ("product", "checkout"):
         s = read_stream(spark, sources[feed], schemas[feed]).select(
             F.lit(feed).alias("feed"), "ds",
-            F.to_json(F.struct(*[F.col(c) for c in schemas[feed].fieldNames()])).alias("row"))
+            F.to_json(F.struct(*[F.col(c) for c in schemas[feed].fieldNames()]), EXACT_TIMES).alias("row"))
         stream = s if stream is None else stream.unionByName(s)
 
     def handler(batch: DataFrame, _batch_id: int) -> None:
@@ -268,14 +271,25 @@ def view_checkout_stream(spark: SparkSession, sources: Mapping[str, str],
         affected = None
         for feed in ("product", "checkout"):
             rows = (batch.filter(F.col("feed") == feed)
-                         .select(F.from_json("row", schemas[feed]).alias("r")).select("r.*"))
+                         .select(F.from_json("row", schemas[feed], EXACT_TIMES).alias("r")).select("r.*"))
             if rows.isEmpty():
                 continue
-            merge_landing(rows, tables[feed])
             days = rows.select("ds").distinct()
             if feed == "checkout":
-                days = days.select(F.explode(F.array(F.date_sub("ds", 1), F.col("ds"),
-                                                     F.date_add("ds", 1))).alias("ds"))
+                replaced = _read(batch_spark, tables[feed], schemas[feed])
+                times = rows.select("checkout_time")
+                if replaced is not None:
+                    times = times.unionByName(replaced.join(days, "ds", "left_semi").select("checkout_time"))
+                dates = times.select(F.explode(F.array(*[
+                    F.to_date(F.col("checkout_time") - F.expr(f"INTERVAL {s} SECONDS")) for s in JOIN_BAND]))
+                    .alias("on")).distinct().checkpoint(eager=True)
+            merge_landing(rows, tables[feed])
+            if feed == "checkout":
+                viewed = _read(batch_spark, tables["product"], schemas["product"])
+                if viewed is None:
+                    continue
+                days = viewed.withColumn("on", F.to_date("view_time")).join(dates, "on", "left_semi") \
+                             .select("ds").distinct()
             affected = days if affected is None else affected.unionByName(days)
         if affected is None:
             return
