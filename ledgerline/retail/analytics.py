@@ -43,12 +43,11 @@ def monthly_category_rollup(orders: DataFrame) -> DataFrame:
     level = (F.when(F.col("gid") == 0, "month_category")
               .when(F.col("gid") == 1, "month").otherwise("all"))
     out = agg.select(level.alias("level"), "order_month", "category", "total_orders", "total_revenue")
-    # The overall row is also due when there are no orders.
-    none = orders.sparkSession.range(1).select(
-        F.lit("all").alias("level"), F.lit(None).cast("date").alias("order_month"),
-        F.lit(None).cast("string").alias("category"), F.lit(0).cast("bigint").alias("total_orders"),
-        F.lit(None).cast("double").alias("total_revenue"))
-    return out.unionByName(none.join(orders.select(F.lit("all").alias("level")).limit(1), "level", "left_anti"))
+    # A plain total has its row also when there are no orders.
+    total = orders.agg(F.count(F.lit(1)).alias("total_orders"), F.sum("order_amount").alias("total_revenue"))
+    total = total.select(F.lit("all").alias("level"), F.lit(None).cast("date").alias("order_month"),
+                         F.lit(None).cast("string").alias("category"), "total_orders", "total_revenue")
+    return out.filter(F.col("level") != "all").unionByName(total)
 
 
 def payment_method_pivot(payments: DataFrame) -> DataFrame:
