@@ -16,7 +16,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,17 @@ from ..session import scratch_path, stored
 from .words import read_corpus, slices, split_words
 
 ROWS = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[]^_{|}~'
 
 
 class WordTokenizer:
     """Token ids of many texts, for tokenizers that never join text across white space.
 
-    Every distinct word is encoded once and remembered while there is room.
+    Every distinct word is encoded once and remembered while there is room;
+    when room runs out, the words not met lately go first.  If the tokenizer
+    also keeps letters and punctuation apart, the marks at the end of a word
+    are encoded on their own, so that a word is new only once.
     """
 
     def __init__(self, path: str):
@@ -46,20 +50,37 @@ class WordTokenizer:
         wide = self.tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
         self.code, self.dtype = ("I", np.uint32) if wide else ("H", np.uint16)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        marks, pre = "".join(c for c in PUNCTUATION if c not in added), self.tokenizer.pre_tokenizer
+        apart = pre is not None and all([span for _, span in pre.pre_tokenize_str("a" + m)] == [(0, 1), (1, 1 + len(m))]
+                                        for m in [*marks, marks])
+        self.marks = marks if apart else ""
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        stem = word.rstrip(self.marks) if self.marks else word
+        return (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalpha() else (word,)
+
+    def _learn(self, words: list[str]) -> None:
+        """Make sure that ``known`` has all ``words``."""
+        if len(self.known) > CACHED_WORDS:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        known.update((w, older[w]) for w in words if w not in known and w in older)
+        new = {w: self._parts(w) for w in words if w not in known}
+        parts = list({p for found in new.values() for p in found if p not in known})
+        for lo in range(0, len(parts), 4096):
+            part = parts[lo:lo + 4096]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(part, found))
+        known.update((w, b"".join([known[p] for p in found])) for w, found in new.items() if len(found) > 1)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order and the number of ids of each text, its end id included."""
         words, counts = split_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = distinct
-        for lo in range(0, len(new), 4096):
-            part = new[lo:lo + 4096]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(part, found))
+        self._learn(distinct)
         pieces = [self.known[w] for w in distinct]
         table = np.frombuffer(b"".join(pieces), self.dtype)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.dtype().itemsize
@@ -78,6 +99,12 @@ class WordTokenizer:
         return ids, per_text
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it has met."""
+    return WordTokenizer(path)
+
+
 def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
@@ -148,7 +175,7 @@ def _write_batches(batches, folder: str, tokenizer: str, end_id: int, length: in
     writer, done = None, 0
     for part in slices(batches):
         if writer is None:
-            encoder = WordTokenizer(tokenizer)
+            encoder = word_tokenizer(tokenizer)
             uri = f"{folder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.arrow"
             writer = SequenceWriter(uri, length, encoder.dtype)
         ids, counts = encoder.encode(part.column("text"), end_id)
