@@ -180,3 +180,34 @@ def top_viewed_products(views: DataFrame, share: float = 0.01) -> DataFrame:
     counts = stored(views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views_estimate")), "product-views")
     total = counts.agg(F.sum("views_estimate")).first()[0] or 0
     return counts.filter(F.col("product_id").isNotNull()).filter(F.col("views_estimate") >= F.lit(share * total))
+
+
+def active_users_rolling(logins: DataFrame, week: int = 7, month: int = 30) -> DataFrame:
+    """Distinct users per day and over the last ``week`` and ``month`` days.
+
+    A user counts from a day of activity until the window has moved past it or
+    the next active day takes over.  Each such stretch adds one at its start
+    and takes one away after its end; running sums over the days, one row per
+    day, then give exact distinct counts without repeating users per window.
+    """
+    active = logins.select("ds", "user_id").distinct().withColumn("one", F.col("user_id").isNotNull().cast("long"))
+    following = F.lead("ds").over(Window.partitionBy("user_id").orderBy("ds"))
+    none = F.lit(0).cast("long")
+
+    def change(day, seen, daily, weekly, monthly):
+        return F.struct(day.alias("ds"), F.lit(seen).alias("seen"), daily.alias("daily"),
+                        weekly.alias("weekly"), monthly.alias("monthly"))
+
+    one = F.col("one")
+    changes = active.withColumn("next", following).select(F.inline(F.array(
+        change(F.col("ds"), True, one, one, one),
+        change(F.least(F.date_add("ds", week), "next"), False, none, -one, none),
+        change(F.least(F.date_add("ds", month), "next"), False, none, none, -one))))
+    days = changes.groupBy("ds").agg(F.max("seen").alias("seen"), *[F.sum(c).alias(c)
+                                                                     for c in ("daily", "weekly", "monthly")])
+    so_far = Window.orderBy("ds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.select("ds", "seen", F.col("daily").alias("daily_users"),
+                         F.sum("weekly").over(so_far).alias("weekly_users"),
+                         F.sum("monthly").over(so_far).alias("monthly_users"))
+    share = F.when(F.col("monthly_users") > 0, F.col("daily_users") / F.col("monthly_users"))
+    return totals.filter("seen").drop("seen").withColumn("stickiness", share)

@@ -68,6 +68,17 @@ def landing_summary(feeds: Mapping[str, DataFrame], current: bool = False) -> Da
     return out
 
 
+def landing_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Hours from the end of each day (midnight UTC) to its latest landing, per feed."""
+    latest = None
+    for name, df in feeds.items():
+        part = df.groupBy("ds").agg(F.max("fetched_at").alias("fetched_at")) \
+                 .select(F.lit(name).alias("feed"), "ds", "fetched_at")
+        latest = part if latest is None else latest.unionByName(part)
+    day_end = (F.unix_date("ds").cast("long") + 1) * F.lit(86_400_000_000)
+    return latest.withColumn("lag_hours", (F.unix_micros("fetched_at") - day_end) / F.lit(3.6e9))
+
+
 def requested_days(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every ``ds`` present in any feed, once.
 

@@ -195,3 +195,15 @@ SELECT v.ds, v.user_id, v.view_time, v.product_id, c.checkout_time, c.items_in_c
 FROM product_cur v JOIN checkout_cur c ON c.user_id = v.user_id
   AND c.checkout_time BETWEEN v.view_time + INTERVAL 5 MINUTE AND v.view_time + INTERVAL 15 MINUTE
 WHERE v.added_to_cart"""
+
+FEED_LANDING_LAG_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, ds, max(fetched_at) AS fetched_at,
+  (epoch_us(max(fetched_at)) - epoch_us((ds + 1)::TIMESTAMP)) / 3.6e9 AS lag_hours FROM {table} GROUP BY ds"""
+    for feed, table in (("login", "login_events"), ("product", "page_views"), ("checkout", "checkout_events")))
+
+ACTIVE_USERS_ROLLING_SQL = _WITH + """, counts AS (
+  SELECT d.ds, count(DISTINCT l.user_id) FILTER (l.ds = d.ds)::BIGINT AS daily_users,
+    count(DISTINCT l.user_id) FILTER (l.ds >= d.ds - 6)::BIGINT AS weekly_users,
+    count(DISTINCT l.user_id)::BIGINT AS monthly_users
+  FROM (SELECT DISTINCT ds FROM login_cur) d JOIN login_cur l ON l.ds BETWEEN d.ds - 29 AND d.ds GROUP BY d.ds)
+SELECT *, daily_users / nullif(monthly_users, 0) AS stickiness FROM counts"""

@@ -39,8 +39,10 @@ def sessionize(events: DataFrame, key: str, time_col: str, gap_seconds: int,
         F.col(key).alias("__key"), F.col(time_col).alias("__time"),
         epoch_micros(time_col).alias("__us"),
         *[expr.alias(name) for name, expr in measures.items()])
-    ev = ev.filter(F.col("__us").isNotNull()).withColumn(
-        "__chunk", F.floor(F.col("__us") / F.lit(chunk)))
+    # Events of one instant are summed before the shuffle, however many a busy key has.
+    ev = (ev.filter(F.col("__us").isNotNull()).groupBy("__key", "__time", "__us")
+            .agg(*[F.sum(name).alias(name) for name in measures])
+            .withColumn("__chunk", F.floor(F.col("__us") / F.lit(chunk))))
 
     # Level 1: local sessions inside each (key, chunk).
     w1 = Window.partitionBy("__key", "__chunk").orderBy("__us")

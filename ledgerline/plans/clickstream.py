@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..clickstream import activity, documents, funnel, gate, propensity
-from ..clickstream.feeds import current_feeds, current_rows, landing_summary, requested_days
+from ..clickstream.feeds import current_feeds, current_rows, landing_lag, landing_summary, requested_days
 from ..sources.tables import read_feeds
 
 
@@ -146,3 +146,12 @@ def cart_propensity_model_plan(spark: SparkSession, root: str) -> DataFrame:
     _, cur = load_current_feeds(spark, root)
     result = propensity.train_cart_propensity(cur["product"])
     return result.scored.withColumn("held_out_auc", F.lit(result.held_out_auc))
+
+
+def feed_landing_lag_plan(spark: SparkSession, root: str) -> DataFrame:
+    return landing_lag(read_feeds(spark, root))
+
+
+def active_users_rolling_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows don't matter to distinct users, so they are not collapsed first."""
+    return activity.active_users_rolling(current_rows(read_feeds(spark, root)["login"], distinct=False))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..clickstream import activity
 from ..retail import analytics, approx, audits, marts
+from ..session import scratch_path
+from ..sources.layers import LayerStore
 from ..sources.tables import RETAIL_TABLES, read_table
 from .clickstream import load_current_feeds
 from .retail import retail_silver
@@ -51,7 +53,13 @@ def duplicate_key_report_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejects_plan(spark: SparkSession, root: str) -> DataFrame:
-    return audits.quarantine_counts(audits.quarantined_rows(retail_silver(spark, root)))
+    """Set the rejected raw rows aside in quarantine tables and count what was written."""
+    store = LayerStore(spark, scratch_path(spark, "quarantine"))
+    kept = {}
+    for name, rows in audits.quarantined_rows(retail_silver(spark, root)).items():
+        store.write(rows, "quarantine", name)
+        kept[name] = store.read("quarantine", name)
+    return audits.quarantine_counts(kept)
 
 
 def customer_geo_sales_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -101,6 +109,26 @@ def payment_delay_profile_plan(spark: SparkSession, root: str) -> DataFrame:
     return analytics.payment_delay_profile(silver.silver_payments(), silver.silver_orders())
 
 
+def customer_lifetime_value_plan(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_lifetime_value(retail_silver(spark, root).silver_orders())
+
+
+def category_price_bands_plan(spark: SparkSession, root: str) -> DataFrame:
+    silver = retail_silver(spark, root)
+    return analytics.category_price_bands(silver.silver_orders(), silver.clean_products())
+
+
+def order_payment_balance_plan(spark: SparkSession, root: str) -> DataFrame:
+    silver = retail_silver(spark, root)
+    return analytics.order_payment_balance(silver.silver_orders(), silver.silver_payments())
+
+
+def product_gross_profit_plan(spark: SparkSession, root: str) -> DataFrame:
+    silver = retail_silver(spark, root)
+    return analytics.product_gross_profit(
+        marts.product_performance(silver.silver_orders()), silver.clean_products())
+
+
 def approx_overall_kpi_plan(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_overall_kpi(retail_silver(spark, root).silver_orders())
 

@@ -164,3 +164,57 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comps.join(sizes, "component")
                  .select("customer_id", F.col("component").alias("cluster_id"), "cluster_size"))
+
+
+def customer_lifetime_value(orders: DataFrame) -> DataFrame:
+    """Per ordering customer: revenue to date and orders per active month.
+
+    Orders are first summed per customer and month, so the distinct months
+    need no shuffle of their own.
+    """
+    monthly = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    dated = F.sum(F.when(F.col("month").isNotNull(), F.col("orders")))
+    return (monthly.groupBy("customer_id")
+                   .agg(F.sum("orders").alias("total_orders"), F.sum("revenue").alias("revenue_to_date"),
+                        F.count("month").alias("active_months"), dated.alias("dated"))
+                   .select("customer_id", "total_orders", "revenue_to_date", "active_months",
+                           (F.col("dated") / F.col("active_months")).alias("orders_per_active_month")))
+
+
+PRICE_BANDS = (0, 10, 25, 50, 100, 250)
+
+
+def category_price_bands(orders: DataFrame, products: DataFrame, edges: tuple[int, ...] = PRICE_BANDS) -> DataFrame:
+    """Orders and revenue per category and band of the product's list price.
+
+    Orders are summed per product before they meet the prices.  Infinity and
+    NaN sort above every edge and fall into the last band.
+    """
+    sold = orders.groupBy("product_id", "category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("amount"))
+    band = F.coalesce(*[F.when(F.col("price") >= e, F.lit(e)) for e in sorted(edges, reverse=True)])
+    return (sold.join(products.select("product_id", "price"), "product_id")
+                .groupBy("category", band.cast("int").alias("price_from"))
+                .agg(F.sum("orders").alias("total_orders"), F.sum("amount").alias("total_revenue")))
+
+
+def order_payment_balance(orders: DataFrame, payments: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """What each order cost against what was successfully paid for it."""
+    paid = (payments.filter(F.col("payment_status") == "SUCCESS")
+                    .groupBy("order_id").agg(F.sum("amount").alias("paid_amount")))
+    rows = orders.select("order_id", "order_amount").join(paid, "order_id", "left").select(
+        "order_id", "order_amount", F.coalesce("paid_amount", F.lit(0.0)).alias("paid_amount"))
+    open_amount = F.col("order_amount") - F.col("paid_amount")
+    balance = F.when(F.abs(open_amount) < tolerance, F.lit(0.0)).otherwise(open_amount)
+    state = (F.when(F.isnan("balance"), "unclear").when(F.col("balance") == 0, "settled")
+              .when(F.col("balance") > 0, "open").otherwise("overpaid"))
+    return rows.withColumn("balance", balance).withColumn("state", state)
+
+
+def product_gross_profit(performance: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue less purchase cost of every ordered product, from its sales totals."""
+    cost = F.col("total_quantity") * F.col("cost")
+    return (performance.join(products.select("product_id", "cost"), "product_id")
+                       .select("product_id", "product_name", "category", "total_revenue", cost.alias("total_cost"),
+                               (F.col("total_revenue") - cost).alias("gross_profit")))

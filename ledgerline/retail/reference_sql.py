@@ -408,3 +408,28 @@ reasons AS (
   UNION ALL SELECT 'payments', 'unknown_order',
     (SELECT count(*) FROM clean_payments) - (SELECT count(*) FROM payments_with_known_order))
 SELECT table_name, reason, n::BIGINT AS row_count FROM reasons WHERE n > 0"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = _WITH + """
+SELECT customer_id, count(*)::BIGINT AS total_orders, sum(revenue) AS revenue_to_date,
+  count(DISTINCT date_trunc('month', order_date))::BIGINT AS active_months,
+  count(order_date) / nullif(count(DISTINCT date_trunc('month', order_date)), 0) AS orders_per_active_month
+FROM silver_orders GROUP BY customer_id"""
+
+CATEGORY_PRICE_BANDS_SQL = _WITH + """
+SELECT o.category, (SELECT max(e) FROM (VALUES (0), (10), (25), (50), (100), (250)) b(e) WHERE e <= p.price)::INT
+    AS price_from, count(*)::BIGINT AS total_orders, sum(o.order_amount) AS total_revenue
+FROM silver_orders o JOIN clean_products p USING (product_id) GROUP BY 1, 2"""
+
+ORDER_PAYMENT_BALANCE_SQL = _WITH + """, paid AS (
+  SELECT o.order_id, o.order_amount, coalesce((SELECT sum(p.amount) FROM silver_payments p
+    WHERE p.order_id = o.order_id AND p.payment_status = 'SUCCESS'), 0)::DOUBLE AS paid_amount
+  FROM silver_orders o),
+balanced AS (SELECT *, CASE WHEN abs(order_amount - paid_amount) < 0.005 THEN 0
+    ELSE order_amount - paid_amount END AS balance FROM paid)
+SELECT *, CASE WHEN isnan(balance) THEN 'unclear' WHEN balance = 0 THEN 'settled'
+  WHEN balance > 0 THEN 'open' ELSE 'overpaid' END AS state FROM balanced"""
+
+PRODUCT_GROSS_PROFIT_SQL = _WITH + """
+SELECT o.product_id, o.product_name, o.category, sum(o.order_amount) AS total_revenue,
+  sum(o.quantity * p.cost) AS total_cost, sum(o.order_amount) - sum(o.quantity * p.cost) AS gross_profit
+FROM silver_orders o JOIN clean_products p USING (product_id) GROUP BY 1, 2, 3"""

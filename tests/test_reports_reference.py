@@ -26,6 +26,10 @@ CASES = {
     "repeat_purchase_gaps": ref.REPEAT_PURCHASE_GAPS_SQL,
     "customer_cohort_retention": ref.CUSTOMER_COHORT_RETENTION_SQL,
     "payment_delay_profile": ref.PAYMENT_DELAY_PROFILE_SQL,
+    "customer_lifetime_value": ref.CUSTOMER_LIFETIME_VALUE_SQL,
+    "category_price_bands": ref.CATEGORY_PRICE_BANDS_SQL,
+    "order_payment_balance": ref.ORDER_PAYMENT_BALANCE_SQL,
+    "product_gross_profit": ref.PRODUCT_GROSS_PROFIT_SQL,
 }
 
 
@@ -36,7 +40,9 @@ def test_matches_reference(spark, mid_root, name):
 
 
 @pytest.mark.parametrize("name", ["quarantine_rejects", "duplicate_key_report",
-                                  "unparseable_values", "monthly_category_rollup"])
+                                  "unparseable_values", "monthly_category_rollup",
+                                  "customer_lifetime_value", "category_price_bands",
+                                  "order_payment_balance", "product_gross_profit"])
 def test_matches_reference_on_odd_rows(spark, odd_root, name):
     df = getattr(plans, f"{name}_plan")(spark, odd_root)
     assert_matches(df, CASES[name], odd_root)
