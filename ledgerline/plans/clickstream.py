@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..clickstream import activity, documents, funnel, gate, propensity
 from ..clickstream.feeds import current_feeds, current_rows, landing_lag, landing_summary, requested_days
+from ..session import scratch_path
+from ..sources.feed_files import read_daily, write_daily
 from ..sources.tables import read_feeds
 
 
@@ -60,8 +62,12 @@ def daily_status_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_feeds_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Write one document per day and return the documents as stored."""
     raw, cur = load_current_feeds(spark, root)
-    return documents.merge_feeds(cur, requested_days(raw))
+    docs = documents.merge_feeds(cur, requested_days(raw))
+    path = scratch_path(spark, "documents")
+    write_daily(docs, path)
+    return read_daily(spark, path, docs.schema).select(*docs.columns)
 
 
 def feed_window_plan(spark: SparkSession, root: str, start: dt.date = dt.date(2026, 7, 10),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import scratch_path
 from ..sources import responses
+from ..sources.layers import LayerStore
 from ..sources.tables import RESPONSES_TABLE, read_table
 
 
@@ -13,7 +15,10 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_validation_plan(spark: SparkSession, root: str) -> DataFrame:
-    return responses.validate(_responses(spark, root))
+    """Set unusable responses aside in a quarantine table and classify all of them."""
+    raw = _responses(spark, root)
+    LayerStore(spark, scratch_path(spark, "responses")).write(responses.quarantined(raw), "quarantine", "responses")
+    return responses.validate(raw)
 
 
 def response_logins_plan(spark: SparkSession, root: str) -> DataFrame:

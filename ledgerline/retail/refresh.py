@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from ..session import stored
 from ..sources.layers import LayerStore, export_table, has_data_files, schema_differences
 from ..sources.tables import read_extract
 from . import audits, marts
@@ -81,8 +82,8 @@ def bronze_schema_report(store: LayerStore, raw: Mapping[str, DataFrame],
     rows = []
     for name, df in raw.items():
         incoming = stamp(df, "_ingestion_timestamp", run_at).schema
-        stored = store.read("bronze", name).schema if store.exists("bronze", name) else incoming
-        for column, s, i, status in schema_differences(incoming, stored):
+        kept = store.read("bronze", name).schema if store.exists("bronze", name) else incoming
+        for column, s, i, status in schema_differences(incoming, kept):
             rows.append((name, column, s, i, status))
     schema = StructType([StructField("table_name", StringType()),
                          StructField("column_name", StringType()),
@@ -111,10 +112,18 @@ def build_silver(store: LayerStore, run_at: dt.datetime) -> dict[str, int]:
     return counts
 
 
-def build_gold(store: LayerStore) -> dict[str, int]:
-    """Write the six gold marts from the stored silver orders and payments."""
+def build_gold(store: LayerStore, show: bool = False) -> dict[str, int]:
+    """Write the six gold marts from the stored silver orders and payments.
+
+    With ``show`` the previews of the stored marts are printed.
+    """
     gold = marts.gold_marts(store.read("silver", "orders"), store.read("silver", "payments"))
-    return {name: store.write(df, "gold", name) for name, df in gold.items()}
+    counts = {name: store.write(df, "gold", name) for name, df in gold.items()}
+    if show:
+        for name, preview in gold_previews(store).items():
+            print(name)
+            preview.show(truncate=False)
+    return counts
 
 
 def gold_previews(store: LayerStore) -> dict[str, DataFrame]:
@@ -169,28 +178,30 @@ def retail_daily_refresh(spark: SparkSession, inputs: Mapping[str, str], store_r
 
 def merge_daily_sales(store: LayerStore, orders: DataFrame, batch: DataFrame,
                       name: str = "daily_sales_incremental") -> int:
-    """Recompute the days a batch touches and replace only their partitions.
+    """Recompute the days a batch touches and replace only their rows.
 
     ``orders`` holds every silver order known after the batch arrived.  The
     mart is stored partitioned by the month of ``order_day`` (undated orders
     in their own partition) and written with dynamic partition overwrite, so
-    months the batch does not touch keep their files.  A touched month is
-    recomputed from ``orders``: its touched days get figures over both
-    batches and its other days get the figures they already had.  Merging
-    the same batch twice gives the same mart.
+    months the batch does not touch keep their files.  Within a touched month
+    the stored rows of other days are carried over as they are.  Merging the
+    same batch twice gives the same mart.  Returns the number of days replaced.
     """
-    month = F.trunc("order_date", "month")
-    touched = batch.select(month.alias("__month")).distinct()
-    affected = orders.join(touched, month.eqNullSafe(touched["__month"]), "left_semi")
-    recomputed = marts.daily_sales(affected).withColumn(
-        "order_month", F.date_format(F.trunc("order_day", "month"), "yyyy-MM"))
-    path = store.path("gold", name)
-    (recomputed.repartition("order_month")
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("order_month").format(store.fmt).save(path))
-    return store.read("gold", name).join(touched.withColumnRenamed("__month", "m"),
-                                          F.trunc("order_day", "month").eqNullSafe(F.col("m")),
-                                          "left_semi").count()
+    days = stored(batch.select(F.col("order_date").alias("day")).distinct(), "touched-days")
+    fresh = marts.daily_sales(orders.join(days, F.col("order_date").eqNullSafe(F.col("day")), "left_semi"))
+    rows = fresh
+    if store.exists("gold", name):
+        months = days.select(F.trunc("day", "month").alias("month")).distinct()
+        others = (read_daily_sales(store, name)
+                  .join(months, F.trunc("order_day", "month").eqNullSafe(F.col("month")), "left_semi")
+                  .join(days, F.col("order_day").eqNullSafe(F.col("day")), "left_anti"))
+        rows = fresh.unionByName(others)
+    # One row per day; cut loose from the files that are about to be replaced.
+    rows = stored(rows.withColumn("order_month", F.date_format("order_day", "yyyy-MM")), "daily-sales")
+    (rows.repartition("order_month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("order_month").format(store.fmt).save(store.path("gold", name)))
+    return days.count()
 
 
 def read_daily_sales(store: LayerStore, name: str = "daily_sales_incremental") -> DataFrame:

@@ -86,6 +86,23 @@ def merge_landing(batch: DataFrame, table: str) -> DataFrame:
     return current
 
 
+def _affected_dates(dates: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The dates a batch affects, as found when it was first tried.
+
+    Dates of replaced rows can't be found again once the batch is merged, so
+    they are stored first; a batch that is replayed after a stop takes these.
+    """
+    spark = dates.sparkSession
+    schema = StructType().add("on", "date").add("batch", "long")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        kept = spark.read.format(FMT).schema(schema).load(path)
+        if not kept.filter(F.col("batch") == batch_id).isEmpty():
+            return kept.select("on")
+    (dates.select("on", F.lit(batch_id).cast("long").alias("batch")).distinct()
+          .write.mode("overwrite").option("partitionOverwriteMode", "static").format(FMT).save(path))
+    return spark.read.format(FMT).schema(schema).load(path).select("on")
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], progress: str,
          once: bool = True) -> StreamingQuery:
     writer = (stream.writeStream.option("checkpointLocation", progress)
@@ -156,7 +173,10 @@ def _narrow(stream: DataFrame, feed: str) -> DataFrame:
 
 def checkout_gate_stream(spark: SparkSession, sources: Mapping[str, str],
                          schemas: Mapping[str, StructType], out: str) -> str:
-    """Route every day seen in any feed; one query, so updates never race."""
+    """Route every day seen in any feed; one query, so updates never race.
+
+    Each routed day also has its notice in ``out/notices``.
+    """
     checkpoint_root(spark)
     days_table = os.path.join(out, "days")
     checkout_table = os.path.join(out, "current", "checkout_narrow")
@@ -182,6 +202,7 @@ def checkout_gate_stream(spark: SparkSession, sources: Mapping[str, str],
                    else stored.join(touched, "ds", "left_semi"))
         routed = gate.checkout_gate(gate.checkout_total(current, days.select("ds")))
         write_daily(routed, gate_table, fmt=FMT)
+        write_daily(gate.daily_status(routed), os.path.join(out, "notices"), fmt=FMT)
 
     _run(stream, handler, os.path.join(out, "progress", "checkout_gate")).awaitTermination()
     return gate_table
@@ -201,19 +222,19 @@ def hourly_logins_stream(spark: SparkSession, source: str, schema: StructType,
     current_table = os.path.join(out, "current", "login")
     hourly_table = os.path.join(out, "hourly_logins")
 
-    def handler(batch: DataFrame, _batch_id: int) -> None:
+    def handler(batch: DataFrame, batch_id: int) -> None:
         batch_spark = batch.sparkSession
         touched = batch.select("ds").distinct()
         before = _read(batch_spark, current_table, batch.schema)
         old_dates = (before.join(touched, "ds", "left_semi")
-                           .select(F.to_date("login_time").alias("d"))
+                           .select(F.to_date("login_time").alias("on"))
                      if before is not None else None)
-        new_dates = batch.select(F.to_date("login_time").alias("d"))
-        dates = (new_dates if old_dates is None else new_dates.unionByName(old_dates)) \
-            .distinct().checkpoint(eager=True)
+        new_dates = batch.select(F.to_date("login_time").alias("on"))
+        dates = _affected_dates(new_dates if old_dates is None else new_dates.unionByName(old_dates),
+                                os.path.join(out, "affected", "login"), batch_id)
         merge_landing(batch, current_table)
         logins = batch_spark.read.format(FMT).schema(batch.schema).load(current_table)
-        affected = logins.join(dates, F.to_date("login_time") == F.col("d"), "left_semi")
+        affected = logins.join(dates, F.to_date("login_time") == F.col("on"), "left_semi")
         windows = affected.groupBy(F.window("login_time", "1 hour").alias("w"), "device").agg(
             F.count(F.lit(1)).alias("logins"), F.count_distinct("user_id").alias("users"))
         out_rows = windows.select(F.col("w.start").alias("window_start"),
@@ -222,7 +243,7 @@ def hourly_logins_stream(spark: SparkSession, source: str, schema: StructType,
         markers = dates.select(*[F.lit(None).cast(t).alias(c) for c, t in (
             ("window_start", "timestamp_ntz"), ("window_end", "timestamp_ntz"),
             ("device", "string"), ("logins", "bigint"), ("users", "bigint"))],
-            F.col("d").alias("ds"))
+            F.col("on").alias("ds"))
         out_rows = out_rows.unionByName(markers).checkpoint(eager=True)
         write_daily(out_rows, hourly_table, fmt=FMT)
 
@@ -266,7 +287,7 @@ def view_checkout_stream(spark: SparkSession, sources: Mapping[str, str],
             F.to_json(F.struct(*[F.col(c) for c in schemas[feed].fieldNames()]), EXACT_TIMES).alias("row"))
         stream = s if stream is None else stream.unionByName(s)
 
-    def handler(batch: DataFrame, _batch_id: int) -> None:
+    def handler(batch: DataFrame, batch_id: int) -> None:
         batch_spark = batch.sparkSession
         affected = None
         for feed in ("product", "checkout"):
@@ -280,9 +301,9 @@ def view_checkout_stream(spark: SparkSession, sources: Mapping[str, str],
                 times = rows.select("checkout_time")
                 if replaced is not None:
                     times = times.unionByName(replaced.join(days, "ds", "left_semi").select("checkout_time"))
-                dates = times.select(F.explode(F.array(*[
+                dates = _affected_dates(times.select(F.explode(F.array(*[
                     F.to_date(F.col("checkout_time") - F.expr(f"INTERVAL {s} SECONDS")) for s in JOIN_BAND]))
-                    .alias("on")).distinct().checkpoint(eager=True)
+                    .alias("on")), os.path.join(out, "affected", "checkout"), batch_id)
             merge_landing(rows, tables[feed])
             if feed == "checkout":
                 viewed = _read(batch_spark, tables["product"], schemas["product"])

@@ -112,6 +112,19 @@ def test_daily_sales_upsert_equals_full_mart_and_is_idempotent(spark, small_root
     assert once == full
 
 
+def test_daily_sales_upsert_leaves_other_days_of_the_month(spark, scratch):
+    columns = "order_id long, order_date date, quantity int, order_amount double"
+    day = lambda d: dt.date(2026, 6, d)
+    first = spark.createDataFrame([(1, day(1), 1, 10.0), (2, day(2), 1, 20.0), (3, None, 1, 5.0)], columns)
+    store = LayerStore(spark, _run_dir(scratch, "upsert-days"))
+    refresh.merge_daily_sales(store, first, first)
+    # Only the second day is in the batch: the first keeps its figures, whatever the orders now say.
+    later = spark.createDataFrame([(1, day(1), 1, 99.0), (2, day(2), 1, 20.0), (4, day(2), 1, 1.0)], columns)
+    assert refresh.merge_daily_sales(store, later, later.filter("order_id = 4")) == 1
+    stored = {r.order_day: r.total_revenue for r in refresh.read_daily_sales(store).collect()}
+    assert stored == {day(1): 10.0, day(2): 21.0, None: 5.0}
+
+
 def test_feed_daily_run_matches_lazy_counts_and_reruns(spark, small_root, scratch):
     feeds = read_feeds(spark, small_root)
     root = _run_dir(scratch, "feed-run")

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from ledgerline.plans import clickstream as click_plans
 from ledgerline.plans import streams as stream_plans
 from ledgerline.streaming import feeds as streams
@@ -73,3 +75,35 @@ def test_stream_joins_and_windows_match_reference(spark, small_root):
                    click_sql.STREAM_HOURLY_LOGINS_SQL, small_root)
     assert_matches(stream_plans.stream_checkout_totals_plan(spark, small_root),
                    click_sql.STREAM_CHECKOUT_TOTALS_SQL, small_root)
+
+
+def test_replaced_login_dates_survive_a_stop_within_a_batch(spark, scratch, monkeypatch):
+    src = tempfile.mkdtemp(prefix="stream-src-", dir=scratch)
+    out = tempfile.mkdtemp(prefix="stream-out-", dir=scratch)
+    columns = "ds date, fetched_at timestamp, user_id string, login_time timestamp_ntz, device string"
+    schema = spark.createDataFrame([], columns).schema
+
+    def land(name, fetched, day):
+        rows = [(D1, fetched, "u1", dt.datetime(2026, 7, day, 12, 30), "phone")]
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(os.path.join(src, name))
+
+    def run():
+        table = streams.hourly_logins_stream(spark, src + "/*", schema, out)
+        return {r.window_start for r in streams.read_result(spark, table, "window_start").collect()}
+
+    land("a", EARLY, 1)
+    assert run() == {dt.datetime(2026, 7, 1, 12)}
+    # The new landing moves the login to another date; the job stops before it writes the windows.
+    land("b", LATER, 5)
+    write = streams.write_daily
+
+    def stops(df, path, **options):
+        if path.endswith("hourly_logins"):
+            raise OSError("stopped")
+        write(df, path, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "write_daily", stops)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert run() == {dt.datetime(2026, 7, 5, 12)}
