@@ -12,7 +12,7 @@ from ledgerline.clickstream.daily import land_feeds, read_landed
 from ledgerline.functions import to_double
 from ledgerline.retail.refresh import input_readiness
 from ledgerline.session import scratch_path
-from ledgerline.sources.feed_files import read_optional_feed
+from ledgerline.sources.feed_files import read_daily, read_optional_feed, write_daily
 from ledgerline.sources.layers import LayerStore
 from ledgerline.sources.responses import validate
 from ledgerline.sources.tables import read_extract
@@ -81,3 +81,11 @@ def test_csv_extracts_unfinished_inputs_and_globs(spark):
     schema = spark.range(1).schema
     assert read_optional_feed(spark, f"{root}/fe*", schema).count() == 3
     assert read_optional_feed(spark, f"{root}/no*", schema).select(F.count("*")).first()[0] == 0
+
+
+def test_json_landings_keep_microseconds(spark):
+    row = (dt.date(2026, 7, 1), dt.datetime(2026, 7, 2, 0, 5, 0, 123456), dt.datetime(2026, 7, 1, 9, 0, 0, 654321))
+    df = spark.createDataFrame([row], "ds date, fetched_at timestamp, login_time timestamp_ntz")
+    path = os.path.join(scratch_path(spark, "json"), "login")
+    write_daily(df, path, fmt="json")
+    assert [tuple(r) for r in read_daily(spark, path, df.schema, fmt="json").select(*df.columns).collect()] == [row]
