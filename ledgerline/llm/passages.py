@@ -9,7 +9,9 @@ that a document with a smaller id holds too.
 
 Stretches of a passage that very many documents quote differ in the words
 around it.  They are first cut to the n-grams found in several documents;
-what is left of them is the same in all and is indexed once.
+what is left of them is the same in all and is indexed once.  Windows filed
+under rarer n-grams form stretches of their own, which stay whole: equal
+windows are filed alike, so either both are cut or neither is.
 """
 
 from __future__ import annotations
@@ -66,7 +68,7 @@ def _key_batches(batches, length: int, n: int) -> Iterator[pa.RecordBatch]:
 
 
 def _stretch_batches(batches, length: int, n: int) -> Iterator[pa.RecordBatch]:
-    """Maximal stretches of windows with shared keys; words are kept as 32-bit hashes."""
+    """Maximal stretches of windows with shared keys, hot and other keys apart; words are kept as 32-bit hashes."""
     for part in slices(batches):
         words, counts = split_words(part.column("text"))
         h = hash_words(words)
@@ -80,14 +82,15 @@ def _stretch_batches(batches, length: int, n: int) -> Iterator[pa.RecordBatch]:
         text, first, last, hot = text[keep], first[keep], last[keep], state[keep]
         if not len(text):
             continue
-        new = np.flatnonzero(np.concatenate([[True], (first[1:] > last[:-1] + length) | (text[1:] != text[:-1])]))
+        new = np.flatnonzero(np.concatenate([[True], (first[1:] > last[:-1] + length) | (text[1:] != text[:-1])
+                                             | (hot[1:] != hot[:-1])]))
         stop = np.append(last[np.append(new[1:], len(text)) - 1], 0)[:len(new)] + length
         base = (np.cumsum(counts) - counts)[text[new]]
         small = (h >> np.uint64(32)).astype(np.uint32)
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id").take(pa.array(text[new])), pa.array(first[new] - base),
              pa.array([small[a:b].tobytes() for a, b in zip(first[new], stop)]),
-             pa.array(np.maximum.reduceat(hot, new) > 0)], ["doc_id", "at", "words", "hot"])
+             pa.array(hot[new] > 0)], ["doc_id", "at", "words", "hot"])
 
 
 def _word_arrays(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -48,6 +48,19 @@ def test_passages_match_brute_force(spark, monkeypatch):
         assert got == brute(rows, length)
 
 
+def test_copies_next_to_a_much_quoted_passage_are_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "HOT_DOCS", 5)
+    rng, length = random.Random(6), 12
+    text = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    quote, base = text(length + 7), text(8 * length)
+    rows = [base, base[:50] + quote + base[50:]] + [text(9) + quote + text(20) for _ in range(30)]
+    rows = [(i, " ".join(r)) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted(map(tuple, passages.without_repeated_passages(df, length).collect()))
+    assert got == brute(rows, length)
+    assert got[1][3] == " ".join(quote)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert passages.without_repeated_passages(df).collect() == []
