@@ -1,10 +1,12 @@
 """Finding copies of test items in training documents, edited ones included.
 
-Word n-grams of the test items that are rare in the corpus are seeds.  Where
-a document holds a seed, the passage around it is aligned with the item by
-Smith-Waterman, so that changed, missing and added words only lower the
-score.  Test items are taken in blocks of bounded size, each held against all
-documents in two passes: one counts the seeds, one aligns.
+Word n-grams of the test items are seeds.  Where a document holds a seed, the
+passage around it is aligned with the item by Smith-Waterman, so that changed,
+missing and added words only lower the score.  Every n-gram is a seed however
+many documents hold it, since it may be the only one that an edited copy has
+left; passages with too few words of the item are set aside before they are
+aligned.  Test items are taken in blocks of bounded size, each held against
+all documents in one pass.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from .words import gram_hashes, hash_words, inside, read_corpus, slices, split_w
 PUNCTUATION = ".,;:!?\"'()[]{}<>*_-|#"
 MATCH, OTHER, GAP = 2, -1, -1
 PAIRS = 4096
+HITS = 1 << 20
 TABLE = 1 << 22
 
 
@@ -51,24 +54,27 @@ class SeedTable:
                                        "place": at - self.starts[own]}))
         self.grams = pd.concat(found) if found else pd.DataFrame(columns=["n", "gram", "item", "place"])
 
-    def hits(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, pd.DataFrame]]:
-        """Word positions of a slice that hold a seed, with the seeds of that length."""
+    def hits(self, words: np.ndarray, counts: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Word positions of a slice that hold a seed, with the seed's items and places, about ``HITS`` at a time."""
         for size, seeds in self.grams.groupby("n"):
             at, grams = inside(counts, size), gram_hashes(words, size)
             known = np.zeros(TABLE, bool)
             known[(seeds["gram"].to_numpy(np.uint64) % np.uint64(TABLE)).astype(np.int64)] = True
             at = at[known[(grams[at] % np.uint64(TABLE)).astype(np.int64)]]
-            yield pd.DataFrame({"at": at, "gram": grams[at]}), seeds
+            found = pd.DataFrame({"at": at, "gram": grams[at]})
+            found = found[found["gram"].isin(seeds["gram"])]
+            if len(found):
+                times = found["gram"].map(seeds["gram"].value_counts()).to_numpy(np.int64)
+                for _, some in found.groupby(np.cumsum(times) // HITS):
+                    yield some.merge(seeds, on="gram")
 
-    def rare(self, frequency: pd.Series, least: int, factor: float) -> None:
-        """Keep the grams that are not much more frequent than the others of their item.
 
-        An item that was copied thousands of times keeps its seeds: all its
-        grams are then frequent alike.
-        """
-        seen = self.grams["gram"].map(frequency).fillna(0)
-        usual = seen.groupby([self.grams["item"].to_numpy()]).transform("median")
-        self.grams = self.grams[seen <= np.maximum(least, factor * usual)]
+def shared_words(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """At least the number of words in each row of ``items`` that the same row of ``passages`` holds."""
+    row = np.arange(len(items), dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    held = np.zeros(TABLE, bool)
+    held[((passages ^ row) % np.uint64(TABLE)).astype(np.int64)] = True
+    return held[((items ^ row) % np.uint64(TABLE)).astype(np.int64)].sum(axis=1)
 
 
 def alignment_scores(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -94,44 +100,34 @@ def _padded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, filler: in
     return np.where(at < (starts + sizes)[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(filler))
 
 
-def _count_batches(batches, seeds: SeedTable) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        words, counts = plain_words(part.column("text"))
-        doc = np.repeat(np.arange(len(counts)), counts)
-        for found, table in seeds.hits(words, counts):
-            found = found[found["gram"].isin(table["gram"])].assign(doc=lambda x: doc[x["at"]])
-            n = found.drop_duplicates(["doc", "gram"])["gram"].value_counts()
-            yield pa.RecordBatch.from_arrays([pa.array(n.index.to_numpy(np.uint64).view(np.int64)),
-                                              pa.array(n.to_numpy(np.int64))], ["gram", "n"])
-
-
 def _match_batches(batches, seeds: SeedTable, least_score: float) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         words, counts = plain_words(part.column("text"))
         ends = np.cumsum(counts)
         doc = np.repeat(np.arange(len(counts)), counts)
-        pairs = [found.merge(table, on="gram") for found, table in seeds.hits(words, counts)]
-        if not pairs or not sum(map(len, pairs)):
+        close = []
+        for pairs in seeds.hits(words, counts):
+            item = pairs["item"].to_numpy(np.int64)
+            size, own = seeds.counts[item], doc[pairs["at"].to_numpy(np.int64)]
+            begin = pairs["at"].to_numpy(np.int64) - pairs["place"].to_numpy(np.int64)
+            # passages reach half an item beyond it, and one stands for all seeds that agree roughly on its place
+            pairs = pd.DataFrame({"doc": own, "item": item, "cell": begin // np.maximum(size // 4, 1), "begin": begin})
+            pairs = pairs.drop_duplicates(["doc", "item", "cell"])
+            for lo in range(0, len(pairs), PAIRS):
+                p = pairs.iloc[lo:lo + PAIRS]
+                item, own = p["item"].to_numpy(), p["doc"].to_numpy()
+                size = seeds.counts[item]
+                start = np.maximum(p["begin"].to_numpy() - size // 2 - 1, ends[own] - counts[own])
+                stop = np.minimum(p["begin"].to_numpy() + size + size // 2 + 1, ends[own])
+                wanted = _padded(seeds.words, seeds.starts[item], size, 1)
+                passages = _padded(words, start, stop - start, 2)
+                # the score can't exceed the share of the item's words that the passage holds
+                able = shared_words(wanted, passages) / size >= least_score
+                scores = alignment_scores(wanted[able], passages[able]) / (MATCH * size[able])
+                close.append(p[able].assign(score=scores)[scores >= least_score])
+        if not close:
             continue
-        pairs = pd.concat(pairs)
-        item = pairs["item"].to_numpy(np.int64)
-        size, own = seeds.counts[item], doc[pairs["at"].to_numpy(np.int64)]
-        begin = pairs["at"].to_numpy(np.int64) - pairs["place"].to_numpy(np.int64)
-        # passages reach half an item beyond it, and one stands for all seeds that agree roughly on its place
-        pairs = pd.DataFrame({"doc": own, "item": item, "cell": begin // np.maximum(size // 4, 1), "begin": begin})
-        pairs = pairs.drop_duplicates(["doc", "item", "cell"])
-        scores = []
-        for lo in range(0, len(pairs), PAIRS):
-            p = pairs.iloc[lo:lo + PAIRS]
-            item, own = p["item"].to_numpy(), p["doc"].to_numpy()
-            size = seeds.counts[item]
-            start = np.maximum(p["begin"].to_numpy() - size // 2 - 1, ends[own] - counts[own])
-            stop = np.minimum(p["begin"].to_numpy() + size + size // 2 + 1, ends[own])
-            scores.append(alignment_scores(_padded(seeds.words, seeds.starts[item], size, 1),
-                                           _padded(words, start, stop - start, 2)) / (MATCH * size))
-        pairs["score"] = np.concatenate(scores)
-        pairs = pairs[pairs["score"] >= least_score].sort_values(["score", "begin"], ascending=[False, True]) \
-                                                    .drop_duplicates(["doc", "item"])
+        pairs = pd.concat(close).sort_values(["score", "begin"], ascending=[False, True]).drop_duplicates(["doc", "item"])
         at = np.maximum(pairs["begin"].to_numpy() - (ends - counts)[pairs["doc"].to_numpy()], 0)
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id").take(pa.array(pairs["doc"].to_numpy())),
@@ -140,7 +136,7 @@ def _match_batches(batches, seeds: SeedTable, least_score: float) -> Iterator[pa
 
 
 def contaminated(docs: DataFrame, items: DataFrame, n: int = 4, least_score: float = 0.5,
-                 least_frequency: int = 20, factor: float = 5.0, block_items: int = 20_000) -> DataFrame:
+                 block_items: int = 20_000) -> DataFrame:
     """``doc_id, item_id, score, first_word`` for each document and test item found in it.
 
     ``score`` is the share of the best possible alignment score.  Items
@@ -155,10 +151,6 @@ def contaminated(docs: DataFrame, items: DataFrame, n: int = 4, least_score: flo
     rows = items.select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").toLocalIterator()
     while block := [r for r, _ in zip(rows, range(block_items))]:
         seeds = SeedTable([r[0] for r in block], [r[1] or "" for r in block], n)
-        seen = texts.mapInArrow(partial(_count_batches, seeds=seeds), "gram long, n long") \
-                    .groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-        seeds.rare(pd.Series(seen["n"].to_numpy(), seen["gram"].to_numpy(np.int64).view(np.uint64)),
-                   least_frequency, factor)
         result = result.unionByName(texts.mapInArrow(
             partial(_match_batches, seeds=seeds, least_score=least_score), schema))
     return result
