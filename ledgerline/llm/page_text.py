@@ -23,9 +23,14 @@ from pyspark.sql import functions as F
 from .words import slices
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("script style noscript template head title svg math iframe object select option textarea button".split())
+HIDDEN = set("script style noscript template head title svg iframe object select option textarea button "
+             "annotation annotation-xml".split())
+#: Elements that can stand in a head; any other one ends a head that is still open.
+IN_HEAD = set("base link meta title style script noscript template".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr input area map".split())
+             "span strike strong sub sup time tt u var wbr input area map math semantics mi mn mo ms mspace mtext mrow mfrac "
+             "msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup msubsup munder mover munderover "
+             "mmultiscripts mprescripts mtable mtr mtd maction annotation annotation-xml".split())
 #: Elements that an opening tag ends when they are still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -61,6 +66,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end({"head"}, set())
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -106,6 +113,8 @@ class PageTree(HTMLParser):
         self._end({tag}, set() if tag not in INLINE else SCOPES)
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._end({"head"}, set())
         if not self.hidden:
             at = self.open[-1][1]
             self.pieces.append((self.block, at, data))
