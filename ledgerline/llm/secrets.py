@@ -1,8 +1,9 @@
 """Credentials in texts, with false positives removed by a random forest.
 
-A pattern finds candidates: long unbroken runs of the characters that keys and
-tokens are made of.  Most such runs are harmless: numbers, checksums, paths,
-identifiers.  A forest trained on labelled findings tells them apart by
+A pattern finds candidates: values of any length assigned to a name such as
+"password", passwords in URLs and connection strings, and long unbroken runs of
+the characters that keys and tokens are made of.  Most of them are harmless:
+plain words, numbers, checksums, paths, identifiers.  A forest trained on labelled findings tells them apart by
 length, changes between kinds of characters, how much of the candidate is
 dictionary words, whether it stands in a path, and the words next to it.
 Everything runs as Spark SQL expressions and Spark's own forest.
@@ -17,24 +18,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}"
-#: A candidate with up to 40 characters before it; the second group is the candidate.
-FOUND = rf"([^\n]{{0,40}}?)({RUN})"
 DICTIONARY = ("the and for with from this that have user name file path image index page post home main test data node "
               "class type item list size view edit open close start stop time date year month version build release "
               "config module package component service server client request response error message event account "
               "order product price total report summary daily archive public static assets content upload download").split()
 SECRET_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private|aws"
 HARMLESS_WORDS = "commit|sha|md5|checksum|digest|etag|uuid|guid|revision|hash|card|phone|isbn|order|serial|version"
+#: A name with a secret word and what stands between it and its value.
+NAMED = rf"(?i:{SECRET_WORDS})[\w.\-]{{0,30}}+[\"'\]]{{0,2}}+[ \t]*+(?:=>|:=|[:=>])[ \t]*+(?i:(?:bearer|basic)[ \t]++)?+[\"']?+"
+VALUE = r"(?<=\")[^\"\n]+|(?<=')[^'\n]+|(?<![\"'])[^\s\"',;&<>]+"
+#: A user name and its colon, before a password and the host.
+LOGIN = r"(?<![\w.%+\-])[\w.%+\-]{0,64}+:"
+RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+#: The text since the last candidate and the next one: groups 1, 2 and 4 stand before it, 3, 5 or 6 is the candidate.
+FOUND = rf"\G((?s:.)*?)(?:({NAMED})({VALUE})|({LOGIN})([^\s/]+)@(?=\w|\z)|({RUN}))"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, nth, before, candidate`` for every candidate of every text, in text order."""
-    some = docs.select("doc_id", "text").filter(F.col("text").rlike(RUN))
-    found = some.select("doc_id", F.posexplode(F.expr("regexp_extract_all(text, '" + FOUND.replace("\\", "\\\\") + "', 0)"))
-                        .alias("nth", "found"))
-    return found.select("doc_id", "nth", F.regexp_extract("found", f"^{FOUND}$", 1).alias("before"),
-                        F.regexp_extract("found", f"^{FOUND}$", 2).alias("candidate"))
+    found = docs.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))).alias("nth", "found"))
+    group = lambda *at: F.concat(*[F.regexp_extract("found", FOUND, i) for i in at])
+    return found.select("doc_id", "nth", F.regexp_extract(F.right(group(1, 2, 4), F.lit(40)), r"[^\n]*\z", 0).alias("before"),
+                        group(3, 5, 6).alias("candidate"))
 
 
 def features(findings: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -47,7 +52,8 @@ def features(findings: DataFrame) -> tuple[DataFrame, list[str]]:
         "f_length": F.length(text), "f_changes": (F.length(F.regexp_replace(text, change, " ")) - F.length(text)) / size,
         "f_digits": 1 - left("[0-9]") / size, "f_upper": 1 - left("[A-Z]") / size, "f_lower": 1 - left("[a-z]") / size,
         "f_hex": left("[0-9a-f]") == 0, "f_words": 1 - F.length(F.regexp_replace(F.lower(text), "|".join(DICTIONARY), "")) / size,
-        "f_separators": 1 - left("[/_-]") / size, "f_slash": text.contains("/"),
+        "f_separators": 1 - left("[/_-]") / size, "f_symbols": 1 - left("[^A-Za-z0-9/_-]") / size,
+        "f_login": near.rlike(r"://[^\s/@]*:$"), "f_slash": text.contains("/"),
         "f_path": near.rlike(r"(https?:|www\.|[/\\.~])\S*$"), "f_assigned": near.rlike("[=:]\\s*[\"']?$"),
         "f_secret_word": near.rlike(f"({SECRET_WORDS})\\W*\\w*\\W*$"),
         "f_harmless_word": near.rlike(f"({HARMLESS_WORDS})\\W*\\w*\\W*$")}
