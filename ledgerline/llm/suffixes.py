@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .words import gram_hashes, inside, mix, read_corpus, slices
+from .words import gram_hashes, inside, mix, read_corpus, slices, text_bytes
 
 STEP = 16
 SLICE = 1 << 20
@@ -37,14 +37,6 @@ TOKENS = ["lead", "core", "whole"]
 ROW = "mark long, at long, n long, lead long, core long, whole long"
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in order, and the number of each text (NULL: 0)."""
-    texts = pc.fill_null(texts.cast(pa.binary()), b"")
-    _, offsets, data = texts.buffers()
-    ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    return (np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], np.diff(ends))
-
-
 def tokens(data: np.ndarray, first: np.ndarray, n: np.ndarray, core: np.ndarray, size: int, length: int) -> list[np.ndarray]:
     """Sort keys of suffixes that begin at ``core`` and stand for ``n`` windows from ``first`` on.
 
