@@ -2,8 +2,8 @@
 
 Layers communicate through storage: silver is built from the bronze tables
 just written and gold from the silver tables, so each layer's plan starts
-from a scan and lineage never spans the whole refresh.  Every write is a full
-overwrite, so a rerun after a failed or stopped run rebuilds every layer from
+from a scan and lineage never spans the whole refresh.  Every write replaces a
+table whole, so a rerun after a failed or stopped run rebuilds every layer from
 the inputs.  Counts are of the rows actually written.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -144,7 +144,7 @@ def export_silver(store: LayerStore, dest: str, prefix: str = "silver_",
             for name in RETAIL_INPUTS}
 
 
-def retail_daily_refresh(spark: SparkSession, inputs: Mapping[str, str], store_root: str,
+def retail_daily_refresh(spark: SparkSession, inputs: Mapping[str, str], store_root: str | LayerStore,
                          retries: int = 2, poll_seconds: float = 30,
                          timeout_seconds: float = 300,
                          run_at: dt.datetime | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ def retail_daily_refresh(spark: SparkSession, inputs: Mapping[str, str], store_r
     if missing:
         raise FileNotFoundError(f"retail inputs missing: {missing}")
     run_at = run_at or run_timestamp()
-    store = LayerStore(spark, store_root)
+    store = store_root if isinstance(store_root, LayerStore) else LayerStore(spark, store_root)
     for attempt in range(retries + 1):
         try:
             raw = {name: read_extract(spark, inputs[name]) for name in RETAIL_INPUTS}
@@ -181,30 +181,28 @@ def merge_daily_sales(store: LayerStore, orders: DataFrame, batch: DataFrame,
     """Recompute the days a batch touches and replace only their rows.
 
     ``orders`` holds every silver order known after the batch arrived.  The
-    mart is stored partitioned by the month of ``order_day`` (undated orders
-    in their own partition) and written with dynamic partition overwrite, so
-    months the batch does not touch keep their files.  Within a touched month
-    the stored rows of other days are carried over as they are.  Merging the
-    same batch twice gives the same mart.  Returns the number of days replaced.
+    mart is stored in parts by the month of ``order_day`` (undated orders in
+    one of their own), and months the batch does not touch keep their files.
+    Within a touched month the stored rows of other days are carried over as
+    they are.  Merging the same batch twice gives the same mart.  Returns the
+    number of days replaced.
     """
     days = stored(batch.select(F.col("order_date").alias("day")).distinct(), "touched-days")
-    fresh = marts.daily_sales(orders.join(days, F.col("order_date").eqNullSafe(F.col("day")), "left_semi"))
-    rows = fresh
+    rows = marts.daily_sales(orders.join(days, F.col("order_date").eqNullSafe(F.col("day")), "left_semi"))
     if store.exists("gold", name):
-        months = days.select(F.trunc("day", "month").alias("month")).distinct()
         others = (read_daily_sales(store, name)
-                  .join(months, F.trunc("order_day", "month").eqNullSafe(F.col("month")), "left_semi")
+                  .join(days.select(month_of("day")).distinct(), month_of("order_day") == F.col("month"), "left_semi")
                   .join(days, F.col("order_day").eqNullSafe(F.col("day")), "left_anti"))
-        rows = fresh.unionByName(others)
-    # One row per day; cut loose from the files that are about to be replaced.
-    rows = stored(rows.withColumn("order_month", F.date_format("order_day", "yyyy-MM")), "daily-sales")
-    (rows.repartition("order_month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_month").format(store.fmt).save(store.path("gold", name)))
+        rows = rows.unionByName(others)
+    months = [r.month for r in days.select(month_of("day")).distinct().collect()]
+    store.write_parts(rows.withColumn("month", month_of("order_day")), "gold", name, "month", months)
     return days.count()
 
 
+def month_of(day: str) -> Column:
+    """The month of a date column as text, for tables cut by it."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated")).alias("month")
+
+
 def read_daily_sales(store: LayerStore, name: str = "daily_sales_incremental") -> DataFrame:
-    df = store.read("gold", name)
-    return df.select(F.col("order_day").cast("date").alias("order_day"), "total_orders",
-                     "total_items", "total_revenue", "average_order_value")
+    return store.read("gold", name)

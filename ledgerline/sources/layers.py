@@ -1,15 +1,20 @@
-"""Layer tables stored by path, schema checks and Parquet exports.
+"""Layer tables with safe replacement, schema checks and Parquet exports.
 
 A ``LayerStore`` keeps the tables of a refresh under ``<root>/<layer>/<name>``
 in one columnar format (Parquet by default; any format Spark can write by
-path works).  Writes are full overwrites through Spark's writer; row counts
-are read back from the written folder, which for Parquet comes from file
-footers rather than a scan of the data.
+path works).  A write never touches the rows that readers have: it goes to a
+folder of its own, and a small version file then names that folder.  Until
+this last step, readers keep getting the version before, so a run stopped at
+any moment leaves every table complete.  A table can also be cut into parts
+of which a write replaces some.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,28 +95,14 @@ def conform_to(df: DataFrame, stored: StructType) -> DataFrame:
                        for f in stored.fields])
 
 
-def _reads_path(df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` scans files at, below or around ``path``."""
-    spark = df.sparkSession
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    target = fs.makeQualified(hpath).toString() + "/"
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    for i in range(leaves.size()):
-        leaf = leaves.apply(i)
-        if leaf.getClass().getSimpleName() == "LogicalRelation":
-            relation = leaf.relation()
-            if relation.getClass().getSimpleName() == "HadoopFsRelation":
-                roots = relation.location().rootPaths()
-                names = [roots.apply(k).toString() + "/" for k in range(roots.size())]
-                if any(n.startswith(target) or target.startswith(n) for n in names):
-                    return True
-    return False
-
-
 @dataclass
 class LayerStore:
-    """Tables of one refresh under ``root``."""
+    """Tables of one refresh under ``root``.
+
+    Folders of earlier versions stay, for readers still at work and for
+    looking back; ``superseded`` lists them for whoever clears the storage.
+    Tables are written by one run at a time.
+    """
 
     spark: SparkSession
     root: str
@@ -120,26 +111,90 @@ class LayerStore:
     def path(self, layer: str, name: str) -> str:
         return os.path.join(self.root, layer, name)
 
+    def _hadoop(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _names(self, path: str) -> list[str]:
+        fs, hpath = self._hadoop(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _version(self, layer: str, name: str) -> tuple[int, dict[str, str]]:
+        """Number of the current version and the folder of each part; a table in one piece has one part, ``""``."""
+        folder = os.path.join(self.path(layer, name), "_versions")
+        numbers = [n for n in self._names(folder) if n.isdigit()]
+        if not numbers:
+            return 0, {}
+        fs, hpath = self._hadoop(os.path.join(folder, numbers[-1]))
+        stream = fs.open(hpath)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return int(numbers[-1]), json.loads(text)
+
+    def _publish(self, layer: str, name: str, number: int, parts: dict[str, str]) -> None:
+        """Name the folders that readers get from now on; the version file appears whole or not at all."""
+        folder = os.path.join(self.path(layer, name), "_versions")
+        fs, draft = self._hadoop(os.path.join(folder, f".{uuid.uuid4().hex}"))
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(parts), "utf-8"))
+        stream.close()
+        if not fs.rename(draft, self._hadoop(os.path.join(folder, f"{number:010d}"))[1]):
+            raise RuntimeError(f"version {number} of {layer}/{name} was written by another run")
+
+    def _save(self, df: DataFrame, folder: str, partition_by: tuple[str, ...]) -> None:
+        writer = df.write.format(self.fmt)
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
+
+    def _replace(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...],
+                 parts: Callable[[str, dict[str, str]], dict[str, str]]) -> str:
+        """Write a new folder and publish it; an attempt that fails takes its folder away again."""
+        folder = os.path.join(self.path(layer, name), f"data-{uuid.uuid4().hex}")
+        try:
+            self._save(df, folder, partition_by)
+            number, current = self._version(layer, name)
+            self._publish(layer, name, number + 1, parts(folder, current))
+        except BaseException:
+            fs, hpath = self._hadoop(folder)
+            fs.delete(hpath, True)  # made by this call
+            raise
+        return folder
+
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name))
+        return self._version(layer, name)[0] > 0
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, name))
+        """The current version of a table; a frame read before a replacement keeps its version."""
+        number, parts = self._version(layer, name)
+        if not number:
+            raise FileNotFoundError(f"no table {layer}/{name} under {self.root}")
+        base = self.path(layer, name)
+        return self.spark.read.format(self.fmt).load([os.path.join(base, f, p) for p, f in sorted(parts.items())])
 
     def write(self, df: DataFrame, layer: str, name: str, files: int | None = None,
               partition_by: tuple[str, ...] = ()) -> int:
         """Replace rows and schema; returns the number of rows written."""
-        path = self.path(layer, name)
-        if _reads_path(df, path):
-            raise ValueError(f"refusing to overwrite {path} from a plan that reads it")
-        out = df
-        if files:
-            out = out.coalesce(files)
-        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").format(self.fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return self.read(layer, name).count()
+        folder = self._replace(df.coalesce(files) if files else df, layer, name, partition_by,
+                               lambda folder, current: {"": os.path.basename(folder)})
+        return self.spark.read.format(self.fmt).load(folder).count()
+
+    def write_parts(self, df: DataFrame, layer: str, name: str, by: str, parts: Iterable[str]) -> None:
+        """Replace the listed parts of a table cut by the text column ``by``; other parts keep their files.
+
+        ``df`` has all rows of these parts, and a listed part without rows is
+        emptied.  ``by`` itself is not read back.  Values are plain words or
+        numbers, since they become folder names.
+        """
+        gone = {f"{by}={p}" for p in parts}
+
+        def merged(folder: str, current: dict[str, str]) -> dict[str, str]:
+            version = os.path.basename(folder)
+            if not current:  # an empty part, so that the table has a schema whatever is taken out of it
+                self._save(df.limit(0).drop(by), os.path.join(folder, "none"), ())
+                current = {"none": version}
+            fresh = {n: version for n in self._names(folder) if n.startswith(f"{by}=")}
+            return {p: f for p, f in current.items() if p not in gone} | fresh
+
+        self._replace(df.repartition(by), layer, name, (by,), merged)
 
     def write_checked(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace rows but keep the stored schema; incompatible input fails."""
@@ -147,6 +202,12 @@ class LayerStore:
             df = conform_to(df, self.read(layer, name).schema)
         return self.write(df, layer, name)
 
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """Folders of a table that its current version doesn't use."""
+        used = set(self._version(layer, name)[1].values())
+        base = self.path(layer, name)
+        return [os.path.join(base, n) for n in self._names(base) if n.startswith("data-") and n not in used]
+
 
 def export_table(df: DataFrame, dest: str, files: int | None = 1, fmt: str = "parquet") -> int:
     """Overwrite ``dest`` with ``df`` in ``files`` data files; count read back.
