@@ -3,8 +3,9 @@
 All joins here are plain equi-joins without strategy hints.  Parent tables
 (customers, products, orders) grow with the data, so none is forced into a
 broadcast; adaptive execution picks broadcast or sort-merge from measured
-sizes and splits skewed partitions (one customer can place a large share of
-all orders).  Existence checks are semi and anti joins, which never multiply
+sizes.  One customer can place a large share of all orders, so the key checks
+go through ``split_join``, which lets several tasks share a common key.
+Existence checks are semi and anti joins, which never multiply
 rows and need no distinct on the parent keys.
 """
 
@@ -24,14 +25,26 @@ def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
+def split_join(df: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on ``key`` such that adaptive execution can split a common key over tasks.
+
+    It splits only what comes straight from a shuffle.  Parents that were just
+    reduced by the same key would be joined where they lie, and all rows of a
+    common key with them in one task.  The hash of the key as a second join
+    key gives the reduced, smaller side a shuffle of its own.
+    """
+    mark = "__key_hash"
+    return df.withColumn(mark, F.xxhash64(key)).join(parents.withColumn(mark, F.xxhash64(key)), on=[key, mark], how=how).drop(mark)
+
+
 def keep_known(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` exists in ``parents``; columns unchanged."""
-    return df.join(parents.select(key), on=key, how="left_semi").select(*df.columns)
+    return split_join(df, parents.select(key), key, "left_semi").select(*df.columns)
 
 
 def drop_known(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` does not exist in ``parents``."""
-    return df.join(parents.select(key), on=key, how="left_anti").select(*df.columns)
+    return split_join(df, parents.select(key), key, "left_anti").select(*df.columns)
 
 
 def attach_lookup(df: DataFrame, lookup: DataFrame, key: str,
@@ -46,7 +59,7 @@ def attach_lookup(df: DataFrame, lookup: DataFrame, key: str,
     if clash:
         raise ValueError(f"columns already present: {sorted(clash)}")
     right = lookup.select(key, *cols)
-    return df.join(right, on=key, how="inner").select(*df.columns, *cols)
+    return split_join(df, right, key, "inner").select(*df.columns, *cols)
 
 
 def first_child(children: DataFrame, key: str, order_col: str,
@@ -88,6 +101,6 @@ def exists_flag(df: DataFrame, others: DataFrame, key: str, name: str,
     """
     side = others if condition is None else others.filter(condition)
     marks = side.select(key).distinct().withColumn(name, F.lit(True))
-    return (df.join(marks, on=key, how="left")
+    return (split_join(df, marks, key, "left")
               .withColumn(name, F.coalesce(F.col(name), F.lit(False)))
               .select(*df.columns, name))

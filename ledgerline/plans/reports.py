@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..clickstream import activity
 from ..retail import analytics, approx, audits, marts
+from ..retail.forecast import demand_forecast
 from ..session import scratch_path
 from ..sources.layers import LayerStore
 from ..sources.tables import RETAIL_TABLES, read_table
@@ -164,3 +165,7 @@ def invalid_payment_share_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_identity_clusters_plan(spark: SparkSession, root: str) -> DataFrame:
     return analytics.customer_identity_clusters(retail_silver(spark, root).clean_customers())
+
+
+def product_demand_forecast_plan(spark: SparkSession, root: str) -> DataFrame:
+    return demand_forecast(retail_silver(spark, root).silver_orders())

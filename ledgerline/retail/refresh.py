@@ -78,18 +78,23 @@ def ingest_bronze(store: LayerStore, raw: Mapping[str, DataFrame],
 
 def bronze_schema_report(store: LayerStore, raw: Mapping[str, DataFrame],
                          run_at: dt.datetime) -> DataFrame:
-    """Compare each incoming stamped table with the stored bronze schema."""
+    """Compare each incoming stamped table with the stored bronze schema.
+
+    ``refused`` tells whether the table would be kept out for any of its columns.
+    """
     rows = []
     for name, df in raw.items():
         incoming = stamp(df, "_ingestion_timestamp", run_at).schema
         kept = store.read("bronze", name).schema if store.exists("bronze", name) else incoming
-        for column, s, i, status in schema_differences(incoming, kept):
-            rows.append((name, column, s, i, status))
+        found = schema_differences(incoming, kept)
+        refused = any(status in ("new", "retyped") for *_, status in found)
+        rows += [(name, *difference, refused) for difference in found]
     schema = StructType([StructField("table_name", StringType()),
                          StructField("column_name", StringType()),
                          StructField("stored_type", StringType()),
                          StructField("incoming_type", StringType()),
-                         StructField("status", StringType())])
+                         StructField("status", StringType()),
+                         StructField("refused", BooleanType())])
     return store.spark.createDataFrame(rows, schema)
 
 

@@ -27,13 +27,14 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (DateType, IntegerType, StringType, StructField, StructType,
                                TimestampType)
 
-# This module needs only pyspark and the standard library on executors, so
+# This module needs only pyspark, pyarrow and the standard library on executors, so
 # its reader classes are shipped by value and the package need not be
 # installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,6 +50,8 @@ RESPONSE_SCHEMA = StructType([
     StructField("fetched_at", TimestampType()),
 ])
 
+ENVELOPE_ANSWERS = "response_id long, endpoint string, status_code int, body string, fetched_at timestamp"
+
 Transport = Callable[[str, dict, Mapping[str, str], float], tuple[int, str | None]]
 
 
@@ -147,6 +150,39 @@ def fetch_feeds(spark: SparkSession, base_url: str, days: Iterable[dt.date],
     return spark.read.format(source.name()).load()
 
 
+def fetch_envelopes(requests: DataFrame, base_url: str, headers: Mapping[str, str] | None = None,
+                    transport: Transport | None = None, timeout: float = DEFAULT_TIMEOUT,
+                    endpoint: str = "/getAll", at_once: int = 8) -> DataFrame:
+    """One request per row of ``response_id, start_date, end_date, row_limit``, ``at_once`` at a time.
+
+    NULL dates and limits are not sent.  The id goes along as
+    ``X-Request-ID``, so that the service's log can be matched.  A request
+    that gets no answer has a NULL status; the others go on.  A transport may
+    add the time of the answer to status and body.
+    """
+    transport, url = transport or urllib_transport, base_url.rstrip("/") + endpoint
+
+    def ask(batches):
+        for batch in batches:
+            answers = []
+            for row in batch.to_pylist():
+                days = {k: row[k].isoformat() for k in ("start_date", "end_date") if row[k] is not None}
+                payload = days | ({} if row["row_limit"] is None else {"limit": row["row_limit"]})
+                try:
+                    answer = transport(url, payload, {**(headers or {}), "X-Request-ID": str(row["response_id"])}, timeout)
+                except OSError:  # no connection, or no answer in time
+                    answer = None, None
+                status, body, at = (*answer, dt.datetime.now(dt.timezone.utc))[:3]
+                answers.append((row["response_id"], endpoint, status, body, at))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*answers) if answers else [[]] * 5, (
+                    pa.int64(), pa.string(), pa.int32(), pa.string(), pa.timestamp("us", "UTC")))],
+                ["response_id", "endpoint", "status_code", "body", "fetched_at"])
+
+    return requests.select("response_id", "start_date", "end_date", "row_limit").repartition(at_once) \
+                   .mapInArrow(ask, ENVELOPE_ANSWERS)
+
+
 def failed_requests(responses: DataFrame) -> DataFrame:
     """Responses with a 4xx or 5xx status, which a daily run treats as errors."""
     return responses.filter((responses.status_code >= 400) | responses.status_code.isNull())

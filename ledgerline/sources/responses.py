@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
+from .http_feed import fetch_envelopes
 from .layers import path_exists
 
 ENVELOPE = "/getAll"
@@ -205,3 +207,19 @@ def read_snapshots(spark: SparkSession, dest: str) -> DataFrame:
     schema = "response_id BIGINT, body STRING, snapshot STRING"
     return (spark.read.schema(schema).option("basePath", dest).json(dest)
                  .select("response_id", "snapshot", "body"))
+
+
+def save_envelopes(requests: DataFrame, base_url: str, dest: str, **options) -> DataFrame:
+    """Request the full envelope for every row of ``requests`` and save the good answers.
+
+    ``options`` are those of ``fetch_envelopes``.  Answers are written down
+    once, since a service may answer differently the next time, and then
+    saved as snapshots.  Returns ``response_id, saved, snapshot, body`` per
+    request, read back from the snapshots.
+    """
+    spark = requests.sparkSession
+    save_snapshots(stored(fetch_envelopes(requests, base_url, **options), "envelopes"), dest)
+    kept = read_snapshots(spark, dest) if path_exists(spark, dest) else \
+        spark.createDataFrame([], "response_id long, snapshot string, body string")
+    return requests.select("response_id").join(kept, "response_id", "left") \
+                   .select("response_id", F.col("snapshot").isNotNull().alias("saved"), "snapshot", "body")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.operators.keys import attach_lookup, keep_known
 from ledgerline.plans import clickstream, reports, responses, retail
 
 LAZY_PLANS = [
@@ -44,3 +46,23 @@ def test_scans_read_only_needed_columns(spark, small_root):
 def test_dedupe_limits_copies_before_the_shuffle(spark, small_root):
     plan = _plan(retail.clean_orders_plan(spark, small_root))
     assert "WindowGroupLimit" in plan
+
+
+def test_a_common_key_is_shared_by_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 5_000).alias("key"), "id")
+        parents = spark.range(0, 10_000, 1, 4).select((F.col("id") % 2_500).alias("key"))
+        lookup = parents.groupBy("key").agg(F.count("*").alias("copies"))
+        for joined, n in ((keep_known(rows, parents.distinct(), "key"), 150_000), (attach_lookup(rows, lookup, "key", ["copies"]), 150_000)):
+            tasks = joined.groupBy(F.spark_partition_id(), "key").count().filter("key = 7").collect()
+            assert joined.count() == n
+            assert len(tasks) > 3 and sum(r["count"] for r in tasks) > 99_999
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -12,6 +12,7 @@ import json
 import pytest
 
 from ledgerline.clickstream.daily import run_feeds_from_service
+from ledgerline.session import scratch_path
 from ledgerline.sources import responses
 from ledgerline.sources.http_feed import MappingTransport
 from ledgerline.sources.tables import read_table
@@ -137,3 +138,30 @@ def test_invariants_on_odd_responses(spark, odd_root):
                  if v.outcome == "ok" and v.login_count is not None}
     records = responses.records(raw, "login").groupBy("response_id").count().collect()
     assert {r.response_id: r["count"] for r in records} == {k: n for k, n in ok_logins.items() if n}
+
+
+def test_each_request_for_the_envelope_stands_alone(spark):
+    # answers made up for this test, some damaged on purpose
+    at = dt.datetime(2026, 8, 1, 23, 59, 59, tzinfo=dt.timezone.utc)
+    answers = {"1": (200, '{"login_users": []}', at), "2": (200, '{"login_users": []}', at), "3": (200, '{"login', at),
+               "4": (500, "{}", at), "5": (200, "{} more", at), "6": (504, None, at)}
+    sent = {"1": {"start_date": "2026-07-01", "end_date": "2026-07-03", "limit": 0}, "2": {}}
+
+    def service(url, payload, headers, timeout):
+        name = headers["X-Request-ID"]
+        if name not in answers:
+            raise ConnectionError("no route")
+        assert url == "http://feeds.invalid/getAll" and headers["Authorization"] == "token" and sent.get(name, payload) == payload
+        return answers[name]
+
+    day = dt.date(2026, 7, 1)
+    runs = spark.createDataFrame([(1, day, day + dt.timedelta(days=2), 0)] + [(i, None, None, None) for i in range(2, 8)],
+                                 "response_id long, start_date date, end_date date, row_limit int")
+    dest = scratch_path(spark, "fetched")
+    for _ in range(2):  # a second run keeps the snapshots of the first
+        got = responses.save_envelopes(runs, "http://feeds.invalid/", dest, headers={"Authorization": "token"}, transport=service)
+        assert sorted(map(tuple, got.collect())) == [
+            (i, True, "20260801_235959", '{"login_users": []}') for i in (1, 2)] + [(i, False, None, None) for i in range(3, 8)]
+    failed = responses.save_envelopes(runs.filter("response_id > 2"), "http://feeds.invalid", scratch_path(spark, "none"),
+                                      headers={"Authorization": "token"}, transport=service)
+    assert failed.filter("saved").count() == 0
