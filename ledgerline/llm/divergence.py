@@ -115,7 +115,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
     counted = distinct.select("lang", "text", "copies").mapInArrow(
         _term_batches, "lang string, source string, term string, count long, docs long")
     kept = stored(counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
-                  .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("all"),
+                  .repartition("lang", "term").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("all"),
                                                F.collect_list(F.struct("source", "count")).alias("uses"))
                   .filter(F.col("docs") >= least_docs).drop("docs"), "kept-terms")
 
