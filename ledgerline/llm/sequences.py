@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path, stored
-from .words import read_corpus, slices, split_words
+from .words import WHITE, read_corpus, slices, split_words
 
 ROWS = 64
 CACHED_WORDS = 400_000
@@ -56,11 +56,24 @@ class WordTokenizer:
         apart = pre is not None and all([span for _, span in pre.pre_tokenize_str("a" + m)] == [(0, 1), (1, 1 + len(m))]
                                         for m in [*marks, marks])
         self.marks = marks if apart else ""
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if any(ids(f"ab{space}Cd 12") != ids("ab") + ids("Cd") + ids("12") for space in WHITE):
+            raise ValueError(f"{path} joins text across white space")
 
     def _parts(self, word: str) -> tuple[str, ...]:
         stem = word.rstrip(self.marks) if self.marks else word
         return (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalpha() else (word,)
 
+    def _encoded_line(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words of letters, encoded as one line; nothing if the tokenizer cuts any of them before it encodes."""
+        line = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        owner = np.array(line.word_ids, np.float64)  # no word: NaN
+        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        if len(first) == len(words) and (owner[first] == np.arange(len(words))).all():
+            raw, size = array(self.code, line.ids).tobytes(), self.dtype().itemsize
+            ends = np.append(first, len(owner)) * size
+            yield from zip(words, (raw[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())))
+
     def _learn(self, words: list[str]) -> None:
         """Make sure that ``known`` has all ``words``."""
         if len(self.known) > CACHED_WORDS:
@@ -69,6 +82,10 @@ class WordTokenizer:
         known.update((w, older[w]) for w in words if w not in known and w in older)
         new = {w: self._parts(w) for w in words if w not in known}
         parts = list({p for found in new.values() for p in found if p not in known})
+        letters = [p for p in parts if p.isalpha()]
+        for lo in range(0, len(letters), 4096):
+            known.update(self._encoded_line(letters[lo:lo + 4096]))
+        parts = [p for p in parts if p not in known]
         for lo in range(0, len(parts), 4096):
             part = parts[lo:lo + 4096]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
