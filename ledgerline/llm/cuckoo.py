@@ -79,14 +79,18 @@ class CuckooFilter:
         return found
 
     def remove(self, keys: np.ndarray) -> None:
+        """Take keys out again.
+
+        A fingerprint found in several tables stays, since it can't be told
+        which of them has the key and which one another key; the filter then
+        reports the removed key still, but never loses one that is left.
+        """
         for key in keys:
+            hits = []
             for table in self.tables:
                 prints, at = self._places(np.array([key]), len(table))
-                for bucket in (at[0], self._other(at, prints, len(table))[0]):
-                    hit = np.flatnonzero(table[bucket] == prints[0])
-                    if len(hit):
-                        table[bucket, hit[0]] = 0
-                        break
-                else:
-                    continue
-                break
+                places = [at[0], self._other(at, prints, len(table))[0]]
+                hits += [(table, b, slots[0]) for b in places if len(slots := np.flatnonzero(table[b] == prints[0]))][:1]
+            if len(hits) == 1:
+                table, bucket, slot = hits[0]
+                table[bucket, slot] = 0

@@ -63,7 +63,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class AttentionModel:
-    """Gated attention over passages, trained by gradient descent on document labels."""
+    """Gated attention over passages, trained by gradient descent on document labels.
+
+    A model that has learned nothing gives every document 0.5.
+    """
+
+    weights: dict[str, np.ndarray] | None = None
 
     def __init__(self, width: int = 16, steps: int = 250, rate: float = 0.02, decay: float = 1e-4, seed: int = 7):
         self.width, self.steps, self.rate, self.decay, self.seed = width, steps, rate, decay, seed
@@ -107,7 +112,7 @@ class AttentionModel:
         return self
 
     def score(self, x: np.ndarray, bags: np.ndarray) -> np.ndarray:
-        return self._forward((x - self.mean) / self.scale, bags)[-1]
+        return np.full(len(bags), 0.5) if self.weights is None else self._forward((x - self.mean) / self.scale, bags)[-1]
 
 
 def _feature_batches(batches) -> Iterator[pa.RecordBatch]:
@@ -122,15 +127,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "qu
                         sample_docs: int = 3000) -> AttentionModel:
     """Fit on at most ``sample_docs`` labelled documents, always the same ones.
 
-    Labels without a value or a document are ignored.  Raises ``ValueError``
-    when no labelled document is left.
+    Labels without a value or a document are ignored.  When no labelled
+    document is left, the model has learned nothing.
     """
     chosen = (labels.filter(F.col(label_col).isNotNull()).select("doc_id", F.col(label_col).cast("double").alias("label"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_docs))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text") \
                .mapInArrow(_feature_batches, "label double, x binary").toPandas().sort_values(["label", "x"])
     if not len(rows):
-        raise ValueError("no labelled documents to learn from")
+        return AttentionModel()
     width = len(CLASSES) + 7
     x = np.frombuffer(b"".join(rows["x"]), float).reshape(-1, width)
     return AttentionModel().fit(x, rows["x"].str.len().to_numpy() // (8 * width), rows["label"].to_numpy())

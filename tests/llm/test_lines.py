@@ -39,6 +39,19 @@ def test_cuckoo_filter():
     assert held.contains(keys[500:]).all() and held.contains(keys[:500]).mean() < 0.05
 
 
+def test_removal_loses_no_key_of_another_table():
+    keys = np.unique(np.random.default_rng(5).integers(-2**63, 2**63, 130_000))
+    np.random.default_rng(6).shuffle(keys)
+    held = CuckooFilter()
+    for part in np.array_split(keys, 5):
+        held.add(part)
+    assert len(held.tables) > 1
+    held.remove(keys[::10])
+    left = np.delete(keys, np.arange(0, len(keys), 10))
+    assert held.contains(left).all()
+    assert held.contains(keys[::10]).mean() < 0.05
+
+
 def test_insert_clean_delete(spark):
     common, cased = "all rights reserved by them", "  ALL rights Reserved by thÉm\t"
     first = [(1, f"{common}\nown line of this document\n{common.upper()} "), (2, f"\n{common}\r\nshort\nshort"),
