@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import bounded_broadcast
 from ..session import stored
 from .words import WHITE, read_corpus
 
@@ -24,6 +25,8 @@ FEATURES = ["length", "word_length", "symbols", "dup_lines", "repeats"]
 FLOORS = [1.0, 0.05, 0.05, 0.25, 0.15]
 #: Median of the chi-square distribution with five degrees of freedom.
 TYPICAL = 4.351
+#: Groups whose estimates are broadcast, at under 1 KB each.
+MAX_BROADCAST = 50_000
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -61,12 +64,35 @@ def _total(parts: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, parts)
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
+def _per_group(groups: DataFrame) -> DataFrame:
+    """One row per group, written once and broadcast if there are few enough, so that a large group stays spread."""
+    return bounded_broadcast(stored(groups, "groups"), MAX_BROADCAST)
+
+
+def _shrunk(groups: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """Each value of a group, found from its ``n`` rows, after so many rows with its language's typical value are added.
+
+    What is typical of a language is drawn towards all languages in the same way.
+    """
+    groups = stored(groups, "group-values")
+    share = lambda c: F.col("n") / (F.col("n") + priors[c])
+    typical = [(F.sum(share(c) * F.col(c)) / F.sum(share(c))).alias(c) for c in priors]
+    langs = groups.groupBy(F.col("cell.lang").alias("lang")).agg(*typical, F.sum("n").alias("n"))
+    overall = langs.agg(*typical).first()
+    drawn = lambda c, to: share(c) * F.col(c) + (1 - share(c)) * to
+    langs = langs.select("lang", *[drawn(c, F.lit(overall[c])).alias(f"_{c}") for c in priors])
+    return groups.join(langs, F.col("cell.lang").eqNullSafe(F.col("lang"))) \
+                 .select("cell", *[drawn(c, F.col(f"_{c}")).alias(c) for c in priors])
+
+
+def _estimates(rows: DataFrame, centre_prior: float, prior: float) -> DataFrame:
     """Per cell the mean ``m_i`` and the inverse ``w_i_j`` of the scatter's Cholesky factor."""
     n = range(len(FEATURES))
     x = [F.col(f) for f in FEATURES]
-    table = rows.groupBy("cell").agg(*[F.avg(x[i]).alias(f"m_{i}") for i in n],
-                                     *[F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i in n for j in n if j <= i])
+    centre = {f"m_{i}": F.avg(x[i]) for i in n}
+    scatter = {f"c_{i}_{j}": F.covar_pop(x[i], x[j]) for i in n for j in n if j <= i}
+    table = _shrunk(rows.groupBy("cell").agg(F.count("*").alias("n"), *[v.alias(k) for k, v in (centre | scatter).items()]),
+                    dict.fromkeys(centre, centre_prior) | dict.fromkeys(scatter, prior))
     for j in n:  # one column of the factor at a time
         inner = lambda i: _total([F.lit(0.0)] + [F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)])
         table = table.withColumn(f"l_{j}_{j}", F.sqrt(F.greatest(
@@ -88,50 +114,45 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return rows.join(estimates, "cell").select(*rows.columns, d2.alias("d2"))
 
 
-def distance_from_group(rows: DataFrame, core: float, steps: int) -> DataFrame:
-    """Add ``d2``, the squared robust distance of each row from its ``cell``.
+def distance_from_group(rows: DataFrame, core: float, steps: int, centre_prior: float, prior: float) -> DataFrame:
+    """Add ``d2``, the squared robust distance of each row from its ``cell``, a struct of language and source.
 
     The first core are the rows near the medians; each step estimates centre
     and scatter from the core and takes the nearest ``core`` share of rows as
     the next.  Distances are scaled so that the typical row has the typical
     distance of a normal distribution.
     """
-    medians = rows.groupBy("cell").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"_{f}") for f in FEATURES])
+    medians = _per_group(rows.groupBy("cell").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"_{f}") for f in FEATURES]))
     start = _total([F.pow((F.col(f) - F.col(f"_{f}")) / F.lit(s), F.lit(2.0)) for f, s in zip(FEATURES, FLOORS)])
     judged = rows.join(medians, "cell").select(*rows.columns, start.alias("d2"))
     for _ in range(steps):
-        limits = judged.groupBy("cell").agg(F.percentile_approx("d2", core, 1000).alias("limit"))
+        limits = _per_group(judged.groupBy("cell").agg(F.percentile_approx("d2", core, 1000).alias("limit")))
         near = judged.join(limits, "cell").filter(F.col("d2") <= F.col("limit"))
-        judged = _with_distance(rows, stored(_estimates(near), "scatter"))
-    scale = judged.groupBy("cell").agg(F.greatest(F.percentile_approx("d2", 0.5, 1000) / TYPICAL, F.lit(1.0)).alias("scale"))
-    return judged.join(scale, "cell").withColumn("d2", F.col("d2") / F.col("scale")).drop("scale")
+        judged = _with_distance(rows, _per_group(_estimates(near, centre_prior, prior)))
+    scale = _shrunk(judged.groupBy("cell").agg(F.count("*").alias("n"), F.greatest(
+        F.percentile_approx("d2", 0.5, 1000) / TYPICAL, F.lit(1.0)).alias("scale")), {"scale": prior})
+    return judged.join(_per_group(scale), "cell").withColumn("d2", F.col("d2") / F.col("scale")).drop("scale")
 
 
 def quality_verdicts(docs: DataFrame, limit: float = 35.9, core: float = 0.6, steps: int = 4,
-                     min_group: int = 200) -> DataFrame:
+                     centre_prior: float = 5.0, prior: float = 50.0) -> DataFrame:
     """``doc_id``, the counts, ``base_failed``, ``d2`` and ``kept`` for every document.
 
     ``limit`` is passed by one in a million rows of a normal distribution.
     Texts under 50 words, or with over half their words in repeated passages
-    of three, fail at once and take no part in the estimates.  Sources with
-    fewer than ``min_group`` other documents in a language are judged
-    together, languages with few documents in such sources likewise.  NULL
-    languages and sources are groups of their own, NULL texts have no words,
-    repeated rows are each judged, an empty table gives no rows.
+    of three, fail at once and take no part in the estimates.  Every source of
+    a language has its own estimate.  Its centre is drawn towards that of the
+    language as by ``centre_prior`` more documents, its scatter as by
+    ``prior``: they decide for a source with few documents and fade as it
+    grows.  NULL languages and sources are groups like any other, NULL
+    texts have no words, repeated rows are each judged, an empty table gives
+    no rows.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = stored(_features(text_counts(docs)).withColumn("base_failed", failed), "text-counts")
-    known = rows.filter(~F.col("base_failed"))
-    sizes = known.groupBy("lang", "source").count()
-    big = F.col("count") >= min_group
-    langs = sizes.filter(~big).groupBy("lang").agg(F.sum("count").alias("rest"))
-    cells = sizes.join(langs.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    cells = cells.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                         F.xxhash64(F.when(big | (F.col("rest") >= min_group), F.struct("lang")),
-                                    F.when(big, F.struct("source"))).alias("cell"))
-    known = known.join(cells, known.lang.eqNullSafe(cells._lang) & known.source.eqNullSafe(cells._source)) \
-                 .select(*rows.columns, "cell")
-    judged = distance_from_group(known, core, steps).withColumn("kept", F.col("d2") <= limit)
+    rows = stored(_features(text_counts(docs)).withColumns(
+        {"base_failed": failed, "cell": F.struct("lang", "source")}), "text-counts")
+    judged = distance_from_group(rows.filter(~F.col("base_failed")), core, steps, centre_prior, prior) \
+        .withColumn("kept", F.col("d2") <= limit)
     rest = rows.filter("base_failed").withColumns({"d2": F.lit(None).cast("double"), "kept": F.lit(False)})
     out = ["doc_id", *COUNTS, "base_failed", "kept", "d2"]
     return judged.select(*out).unionByName(rest.select(*out))

@@ -40,3 +40,27 @@ def test_outliers_are_rejected_and_others_kept(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, d2 double")
     got = {r.doc_id: r.kept for r in quality_verdicts(df).collect()}
     assert got == {i: bool(i % 5) for i in range(1500)}
+
+
+def test_null_sources_and_small_ones_have_their_own_limits(spark):
+    rng = random.Random(9)
+    vocab = ["w%d" % i for i in range(3000)]
+    text = lambda end: " ".join(w + end for w in rng.choices(vocab, k=rng.choice([80, 150, 300])))
+    # the NULL source marks every word, the others none; one document of each has the other's style
+    rows = [(i, text("$$"), "en", None) for i in range(400)] + [(i, text(""), "en", f"s{i % 40}") for i in range(400, 1000)]
+    rows += [(1000, text(""), "en", None), (1001, text("$$"), "en", "s3")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_verdicts(df).collect() if not r.kept} == {1000, 1001}
+
+
+def test_limits_do_not_jump_with_the_size_of_a_source(spark):
+    rng = random.Random(10)
+    vocab = ["w%d" % i for i in range(3000)]
+    text = lambda end, k: " ".join(w + end for w in rng.choices(vocab, k=k))
+    others = [(i, text("", 150), "en", "a") for i in range(1000, 1600)]
+    own = [(i, text("$", 100 + i % 90), "en", "b") for i in range(230)]
+    far = []
+    for n in (199, 200, 230):
+        df = spark.createDataFrame(own[:n] + others, "doc_id long, text string, lang string, source string")
+        far.append(next(r.d2 for r in quality_verdicts(df).collect() if r.doc_id == 0))
+    assert max(far) < 1.5 * min(far)
