@@ -62,6 +62,7 @@ class PageTree(HTMLParser):
         self.parents, self.tags, self.names, self.marks = [-1], ["html"], [""], [False]
         self.linked, self.pieces = [0], []
         self.open, self.mark, self.hidden, self.link, self.block = [("html", 0)], mark, 0, 0, 0
+        self.depths: dict[str, list[int]] = {}  # where each tag stands among the open elements
         self.feed(html)
         self.close()
 
@@ -76,7 +77,7 @@ class PageTree(HTMLParser):
             return
         if tag == "html":
             return
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN:
             self._end({"p"}, SCOPES)
         if tag in ENDS:
             self._end(ENDS[tag], {"ul", "ol", "dl", "table"} - ({tag} & SCOPES))
@@ -94,20 +95,21 @@ class PageTree(HTMLParser):
             self.linked.append(0)
             at = len(self.tags) - 1
             self.block += 1
+        self.depths.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, at))
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the nearest open element of ``tags``, looking no further than ``within``."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in tags:
-                for tag, _ in self.open[depth:]:
-                    self.hidden -= tag in HIDDEN
-                    self.link -= tag == "a"
-                    self.block += tag not in INLINE
-                del self.open[depth:]
-                return
-            if self.open[depth][0] in within:
-                return
+        nearest = lambda names: max((self.depths[t][-1] for t in names if self.depths.get(t)), default=0)
+        depth = nearest(tags)
+        if not depth or depth < nearest(within):
+            return
+        for tag, _ in self.open[depth:]:
+            self.depths[tag].pop()
+            self.hidden -= tag in HIDDEN
+            self.link -= tag == "a"
+            self.block += tag not in INLINE and tag not in HIDDEN
+        del self.open[depth:]
 
     def handle_endtag(self, tag):
         self._end({tag}, set() if tag not in INLINE else SCOPES)

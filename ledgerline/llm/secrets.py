@@ -30,16 +30,21 @@ VALUE = r"(?<=\")[^\"\n]+|(?<=')[^'\n]+|(?<![\"'])[^\s\"',;&<>]+"
 #: A user name and its colon, before a password and the host.
 LOGIN = r"(?<![\w.%+\-])[\w.%+\-]{0,64}+:"
 RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+#: A password before the host, of the length and characters that addresses hold, so that long texts without spaces take
+#: time in proportion to their length.
+PASSWORD = r"[^\s/\"<>{}`]{1,256}"
 #: The text since the last candidate and the next one: groups 1, 2 and 4 stand before it, 3, 5 or 6 is the candidate.
-FOUND = rf"\G((?s:.)*?)(?:({NAMED})({VALUE})|({LOGIN})([^\s/]+)@(?=\w|\z)|({RUN}))"
+FOUND = rf"\G((?s:.)*?)(?:({NAMED})({VALUE})|({LOGIN})({PASSWORD})@(?=\w|\z)|({RUN}))"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, nth, before, candidate`` for every candidate of every text, in text order."""
     found = docs.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))).alias("nth", "found"))
-    group = lambda *at: F.concat(*[F.regexp_extract("found", FOUND, i) for i in at])
-    return found.select("doc_id", "nth", F.regexp_extract(F.right(group(1, 2, 4), F.lit(40)), r"[^\n]*\z", 0).alias("before"),
-                        group(3, 5, 6).alias("candidate"))
+    # no candidate holds a line break, so one can stand between it and the text before
+    parts = F.regexp_replace("found", FOUND + r"(?s:.*)", "$1$2$4\n$3$5$6")
+    found = found.select("doc_id", "nth", parts.alias("parts"), F.substring_index(parts, "\n", -1).alias("candidate"))
+    before = F.right(F.expr("left(parts, length(parts) - length(candidate) - 1)"), F.lit(40))
+    return found.select("doc_id", "nth", F.regexp_extract(before, r"[^\n]*\z", 0).alias("before"), "candidate")
 
 
 def features(findings: DataFrame) -> tuple[DataFrame, list[str]]:
