@@ -25,7 +25,8 @@ from .words import gram_hashes, hash_words, inside, read_corpus, slices, split_w
 
 PUNCTUATION = ".,;:!?\"'()[]{}<>*_-|#"
 MATCH, OTHER, GAP = 2, -1, -1
-PAIRS = 4096
+#: Words of items that are aligned at a time, however long the items are.
+ALIGNED_WORDS = 1 << 17
 HITS = 1 << 20
 TABLE = 1 << 22
 
@@ -100,6 +101,16 @@ def _padded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, filler: in
     return np.where(at < (starts + sizes)[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(filler))
 
 
+def _bounded_parts(pairs: pd.DataFrame, sizes: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Parts of ``pairs`` with items of similar ``sizes``, at most ``ALIGNED_WORDS`` in all or a single pair."""
+    widths = np.left_shift(1, np.ceil(np.log2(sizes)).astype(np.int64))
+    for width in np.unique(widths):
+        same = pairs[widths == width]
+        step = max(ALIGNED_WORDS // int(width), 1)
+        for lo in range(0, len(same), step):
+            yield same.iloc[lo:lo + step]
+
+
 def _match_batches(batches, seeds: SeedTable, least_score: float) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         words, counts = plain_words(part.column("text"))
@@ -113,8 +124,7 @@ def _match_batches(batches, seeds: SeedTable, least_score: float) -> Iterator[pa
             # passages reach half an item beyond it, and one stands for all seeds that agree roughly on its place
             pairs = pd.DataFrame({"doc": own, "item": item, "cell": begin // np.maximum(size // 4, 1), "begin": begin})
             pairs = pairs.drop_duplicates(["doc", "item", "cell"])
-            for lo in range(0, len(pairs), PAIRS):
-                p = pairs.iloc[lo:lo + PAIRS]
+            for p in _bounded_parts(pairs, seeds.counts[pairs["item"].to_numpy()]):
                 item, own = p["item"].to_numpy(), p["doc"].to_numpy()
                 size = seeds.counts[item]
                 start = np.maximum(p["begin"].to_numpy() - size // 2 - 1, ends[own] - counts[own])

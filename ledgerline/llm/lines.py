@@ -23,6 +23,8 @@ from .cuckoo import CuckooFilter
 from .words import WHITE, read_corpus
 
 KEY = ["a", "b"]
+#: Lines per shard that a new index is laid out for, and its fewest shards.
+SHARD_LINES, LEAST_SHARDS = 250_000, 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -136,7 +138,7 @@ class LineIndex:
 def without_common_lines(spark, root: str) -> DataFrame:
     """Line counts of every document and a digest of the text left after line removal."""
     docs = read_corpus(spark, root)
-    index = LineIndex.empty(spark)
-    lines = stored(document_lines(docs, index.min_chars), "lines")
+    lines = stored(document_lines(docs, min_chars=20), "lines")
+    index = LineIndex.empty(spark, min_chars=20, shards=max(lines.count() // SHARD_LINES, LEAST_SHARDS))
     return index.insert(docs, lines).clean(docs, lines).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
