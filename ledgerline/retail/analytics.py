@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
+from ..operators.ranks import rank_in_group
 
 
 PAYMENT_METHODS = ("card", "upi", "netbanking", "cod")
@@ -86,18 +87,14 @@ def top_customers_per_country(customer_marts: DataFrame, customers: DataFrame,
 def product_rank_in_category(performance: DataFrame) -> DataFrame:
     """Rank and revenue share of every ordered product within its category.
 
-    The rank and the category total share one partitioning by category, so
-    the report needs a single shuffle of the (already aggregated) products.
+    A category with most of the products is ranked in many tasks.
     """
     base = performance.select("category", "product_id", "total_revenue")
-    per_category = Window.partitionBy("category")
-    ordered = per_category.orderBy(F.col("total_revenue").desc_nulls_last(),
-                                   F.col("product_id").asc())
-    total = F.sum("total_revenue").over(per_category)
-    return base.select(
-        "category", "product_id", "total_revenue",
-        F.row_number().over(ordered).cast("int").alias("rank_in_category"),
-        F.when(total != 0, F.col("total_revenue") / total).alias("category_share"))
+    ranked = rank_in_group(base, "category", [F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc()],
+                           "rank_in_category", total_of="total_revenue", total="total")
+    return ranked.select(
+        "category", "product_id", "total_revenue", F.col("rank_in_category").cast("int").alias("rank_in_category"),
+        F.when(F.col("total") != 0, F.col("total_revenue") / F.col("total")).alias("category_share"))
 
 
 def running_daily_revenue(daily: DataFrame) -> DataFrame:
