@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import is_unreadable, to_day, to_double
-from ..operators.keys import drop_known
+from ..operators.keys import exists_flag
 from . import rules
 from .silver import RetailSilver
 
@@ -135,27 +135,30 @@ def quarantined_rows(silver: RetailSilver) -> dict[str, DataFrame]:
     Reasons in order: null_key, duplicate_key, invalid_value, then the key
     checks: unknown_customer and unknown_product for orders, unknown_order
     for payments.  Rows keep their raw values.
+
+    Each table is ranked once.  The rows that passed the key checks are then
+    looked up by the key the ranking has dealt them by, so that only their
+    ids move, and only rejected rows are looked at further.
     """
-    out = {}
     raw = {"customers": silver.customers_raw, "products": silver.products_raw,
            "orders": silver.orders_raw, "payments": silver.payments_raw}
-    for name, df in raw.items():
-        parts = rules.split_by_rule(df, rules.RULES[name])
-        tagged = [parts[r].withColumn("reason", F.lit(r))
-                  for r in ("null_key", "duplicate_key", "invalid_value")]
-        passing = parts["passing"]
-        if name == "orders":
-            known_ids = silver.customer_keys()
-            tagged.append(drop_known(passing, known_ids, "customer_id")
-                          .withColumn("reason", F.lit("unknown_customer")))
-            known = passing.join(known_ids, "customer_id", "left_semi").select(*df.columns)
-            tagged.append(drop_known(known, silver.clean_products(), "product_id")
-                          .withColumn("reason", F.lit("unknown_product")))
-        elif name == "payments":
-            tagged.append(drop_known(passing, silver.orders_with_product(), "order_id")
-                          .withColumn("reason", F.lit("unknown_order")))
-        out[name] = union_all(tagged)
-    return out
+    out = {name: rules.judged_by_rule(df, rules.RULES[name]) for name, df in raw.items()}
+
+    def rejected(name: str, key: str, valid: DataFrame) -> DataFrame:
+        known = valid.select(key, F.lit(True).alias("__valid"))
+        return (out[name].join(known, key, "left")
+                         .filter(F.col("reason").isNotNull() | F.col("__valid").isNull())
+                         .select(*out[name].columns))
+
+    orders = exists_flag(rejected("orders", "order_id", silver.orders_with_product()),
+                         silver.customer_keys(), "customer_id", "__customer")
+    unknown = F.when(F.col("__customer"), "unknown_product").otherwise("unknown_customer")
+    out["orders"] = orders.withColumn("reason", F.coalesce("reason", unknown)).drop("__customer")
+    payments = rejected("payments", "payment_id", silver.payments_with_known_order())
+    out["payments"] = payments.withColumn("reason", F.coalesce("reason", F.lit("unknown_order")))
+    return {name: df.filter(F.col("reason").isNotNull())
+                    .unionByName(raw[name].filter(~rules.RULES[name].keys_present()).withColumn("reason", F.lit("null_key")))
+            for name, df in out.items()}
 
 
 def quarantine_counts(quarantine: Mapping[str, DataFrame]) -> DataFrame:

@@ -99,21 +99,31 @@ def bronze_schema_report(store: LayerStore, raw: Mapping[str, DataFrame],
 
 
 def build_silver(store: LayerStore, run_at: dt.datetime) -> dict[str, int]:
-    """Write the four silver tables, the quarantine and the stage counts."""
+    """Write the four silver tables, the quarantine and the stage counts.
+
+    Intermediates that are silver tables but for the stamp are written as
+    such at once, and later steps read them there.
+    """
     bronze = {name: store.read("bronze", name) for name in RETAIL_INPUTS}
+    counts = dict.fromkeys(RETAIL_INPUTS, 0)
+    finished = {"clean_customers": "customers", "clean_products": "products", "payments_with_known_order": "payments"}
 
     def keep(name: str, df: DataFrame) -> DataFrame:
-        store.write(df, "staging", name)
-        return store.read("staging", name)
+        if name not in finished:
+            store.write(df, "staging", name)
+            return store.read("staging", name)
+        table = finished[name]
+        counts[table] = store.write(stamp(df, "silver_processed_at", run_at), "silver", table)
+        return store.read("silver", table)
 
     silver = RetailSilver(bronze["customers"], bronze["products"], bronze["orders"],
                           bronze["payments"], run_at=run_at, keep=keep)
-    counts = {name: store.write(df, "silver", name) for name, df in silver.silver_tables().items()}
+    counts["orders"] = store.write(silver.silver_orders(), "silver", "orders")
     for name, rows in audits.quarantined_rows(silver).items():
         store.write(rows, "quarantine", name, partition_by=("reason",))
     store.write(audits.stage_counts(silver), "audit", "stage_counts")
-    invalid = silver.invalid_payments().first()["invalid_payments"]
-    counts["invalid_payments"] = int(invalid)
+    payments = {r.stage: r.row_count for r in store.read("audit", "stage_counts").filter("table_name = 'payments'").collect()}
+    counts["invalid_payments"] = payments["clean"] - payments["known_order"]
     return counts
 
 

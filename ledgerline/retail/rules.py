@@ -87,33 +87,15 @@ def surviving_keys(df: DataFrame, rule: TableRule) -> DataFrame:
     return apply_rule(df, rule).select(*rule.key)
 
 
-def split_by_rule(df: DataFrame, rule: TableRule) -> dict[str, DataFrame]:
-    """Raw rows split by what the rule does to them, from one ranking pass.
+def judged_by_rule(df: DataFrame, rule: TableRule) -> DataFrame:
+    """Raw rows with their required keys and the ``reason`` the rule drops them for.
 
-    ``null_key`` (a required key is NULL), ``duplicate_key`` (a copy not
-    chosen for its key), ``invalid_value`` (the chosen copy fails parsing or
-    a check) and ``passing`` (the chosen copy passes).  Rows keep their raw
-    values.
+    ``duplicate_key`` is a copy not chosen for its key, ``invalid_value`` the
+    chosen copy when it fails parsing or a check; the reason is NULL for rows
+    that pass.  Rows keep their raw values.
     """
-    present = rule.keys_present()
-    ranked = rank_copies(df.filter(present), rule.key)
-    chosen = ranked.filter(F.col(RANK) == 1)
-    return {
-        "null_key": df.filter(~present),
-        "duplicate_key": ranked.filter(F.col(RANK) > 1).drop(RANK),
-        "invalid_value": chosen.filter(~rule.raw_condition()).drop(RANK),
-        "passing": chosen.filter(rule.raw_condition()).drop(RANK),
-    }
-
-
-def rejected_by_rule(df: DataFrame, rule: TableRule) -> DataFrame:
-    """Raw rows the rule drops, each with the first reason that applies."""
-    parts = split_by_rule(df, rule)
-    out = None
-    for reason in ("null_key", "duplicate_key", "invalid_value"):
-        tagged = parts[reason].withColumn("reason", F.lit(reason))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+    reason = F.when(F.col(RANK) > 1, "duplicate_key").when(~rule.raw_condition(), "invalid_value")
+    return rank_copies(df.filter(rule.keys_present()), rule.key).withColumn("reason", reason).drop(RANK)
 
 
 CUSTOMERS = TableRule(

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import attach_lookup, keep_known
 from ledgerline.plans import clickstream, reports, responses, retail
+from ledgerline.retail.audits import quarantined_rows
+from ledgerline.retail.silver import RetailSilver
+from ledgerline.session import stored
+from ledgerline.sources.tables import read_retail
 
 LAZY_PLANS = [
     (retail, "silver_orders"), (retail, "daily_sales"), (retail, "overall_kpi"),
@@ -66,3 +70,10 @@ def test_a_common_key_is_shared_by_several_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_the_quarantine_ranks_every_table_once(spark, small_root):
+    raw = read_retail(spark, small_root)
+    silver = RetailSilver(*(raw[n] for n in ("customers", "products", "orders", "payments")), keep=lambda name, df: stored(df, name))
+    for name, rows in quarantined_rows(silver).items():
+        assert _plan(rows).count("row_number() windowspecdefinition") == 1, name
