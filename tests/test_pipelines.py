@@ -16,6 +16,7 @@ from ledgerline.plans import reports as report_plans
 from ledgerline.plans import retail as retail_plans
 from ledgerline.retail import marts, refresh
 from ledgerline.retail.silver import RetailSilver
+from ledgerline.session import stored
 from ledgerline.sources.feed_files import read_optional_feed
 from ledgerline.sources.layers import LayerStore, SchemaMismatch
 from ledgerline.sources.tables import RETAIL_TABLES, read_feeds, read_retail, table_path
@@ -193,3 +194,13 @@ def test_rerun_that_alarms_a_day_replaces_its_document(spark, small_root, scratc
         spark, os.path.join(root, "documents"), schema).select("ds").collect()}
     assert merged_day not in days_with_docs
     assert days_with_docs == {d for d, route in second.items() if route == "merge_data"}
+
+
+def test_documents_are_stored_compressed_and_a_first_landing_once(spark, small_root, scratch, monkeypatch):
+    copies = []
+    monkeypatch.setattr(daily, "stored", lambda df, purpose: copies.append(purpose) or stored(df, purpose))
+    root = _run_dir(scratch, "compressed")
+    daily.run_feed_days(spark, read_feeds(spark, small_root), root)
+    files = [f for _, _, names in os.walk(os.path.join(root, "documents")) for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert not copies
