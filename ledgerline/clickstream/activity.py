@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import value_or_zero
 from ..operators.asof import epoch_micros
+from ..operators.broadcast import bounded_broadcast
 from ..operators.sessions import sessionize
 from ..session import stored
 
@@ -126,33 +127,42 @@ def user_sessions(logins: DataFrame, views: DataFrame, checkouts: DataFrame,
 
 
 def coviewed_product_pairs(views: DataFrame, within_seconds: int = COVIEW_SECONDS,
-                           min_users: int = 2) -> DataFrame:
+                           min_users: int = 2, share_pairs: int = 50_000_000) -> DataFrame:
     """Product pairs viewed by the same users within a time band.
 
-    Views are bucketed by ``within_seconds``; a view only meets views of its
-    own bucket and the next, so candidate pairs are limited to the band
-    instead of all of a user's views.  Each unordered pair of views is
-    counted once: the earlier view (ties by smaller product) is the left one.
+    Views of a user are sorted by time, and each meets those up to
+    ``within_seconds`` later, so no more pairs arise than there are within the
+    band.  They are summed to one row per user and pair of products before
+    anything moves.  A user whose views make more than about ``share_pairs``
+    pairs is split over several tasks by the products: these are dealt into
+    groups, and each task has the pairs between two groups.  So a task holds
+    few different pairs however many views a user has.
     """
     width = within_seconds * 1_000_000
     v = (views.filter(F.col("product_id").isNotNull() & F.col("view_time").isNotNull()
                       & F.col("user_id").isNotNull())
               .select("user_id", "product_id", epoch_micros("view_time").alias("us"))
               .groupBy("user_id", "product_id", "us").agg(F.count("*").alias("n")))
-    v = v.withColumn("bucket", F.floor(F.col("us") / F.lit(width)))
-    left = v.select("user_id", "bucket", F.col("product_id").alias("pa"), F.col("us").alias("ta"), F.col("n").alias("na"))
-    right = v.select("user_id", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("bucket"),
-                     F.col("product_id").alias("pb"), F.col("us").alias("tb"), F.col("n").alias("nb"))
-    pairs = left.join(right, on=["user_id", "bucket"], how="inner").filter(
-        (F.col("pa") != F.col("pb"))
-        & ((F.col("ta") < F.col("tb")) | ((F.col("ta") == F.col("tb")) & (F.col("pa") < F.col("pb"))))
-        & (F.col("tb") - F.col("ta") <= F.lit(width)))
-    keyed = pairs.select("user_id", F.least("pa", "pb").alias("product_a"),
-                         F.greatest("pa", "pb").alias("product_b"),
-                         (F.col("na") * F.col("nb")).alias("n"))
-    # Pre-aggregate per user and pair, then per pair.
-    per_user = keyed.groupBy("product_a", "product_b", "user_id").agg(
-        F.sum("n").alias("n"))
+    v = stored(v, "views-by-user")
+    busy = (v.groupBy("user_id", F.floor(F.col("us") / F.lit(width)).alias("bucket")).agg(F.count("*").cast("double").alias("views"))
+             .groupBy("user_id").agg(F.sum(F.col("views") * F.col("views")).alias("pairs"))
+             .filter(F.col("pairs") > share_pairs)
+             .select("user_id", F.ceil(F.sqrt(F.col("pairs") / share_pairs)).cast("int").alias("groups")))
+    v = (v.join(bounded_broadcast(stored(busy, "busy-users"), 100_000), "user_id", "left")
+          .withColumn("groups", F.coalesce("groups", F.lit(1)))
+          .withColumn("group", F.pmod(F.xxhash64("product_id"), "groups").cast("int"))
+          .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+          .withColumn("low", F.least("group", "other")).withColumn("high", F.greatest("group", "other")))
+    task = ["user_id", "low", "high"]
+    soon = Window.partitionBy(*task).orderBy("us").rangeBetween(0, width)
+    met = F.collect_list(F.struct("group", "product_id", "us", "n")).over(soon)
+    pairs = v.withColumn("met", met).withColumn("b", F.explode("met")).filter(
+        (F.col("product_id") != F.col("b.product_id"))
+        & ((F.col("us") < F.col("b.us")) | (F.col("product_id") < F.col("b.product_id")))
+        & ((F.col("low") == F.col("high")) | (F.col("group") != F.col("b.group"))))
+    per_user = pairs.groupBy(*task, F.least("product_id", "b.product_id").alias("product_a"),
+                             F.greatest("product_id", "b.product_id").alias("product_b")).agg(
+        F.sum(F.col("n") * F.col("b.n")).alias("n"))
     out = per_user.groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("users"), F.sum("n").alias("co_views"))
     return out.filter(F.col("users") >= F.lit(min_users))

@@ -128,3 +128,19 @@ def test_funnel_edge_cases(spark):
              for r in funnel.funnel_conversion_daily(
                  funnel.link_funnel(logins, views, checkouts)).collect()}
     assert daily == {d1: (3, 160.0)}
+
+
+def test_coviewed_pairs_of_a_busy_user_can_be_split_over_tasks(spark):
+    minute = lambda m: dt.datetime(2026, 7, 1, 12 + m // 60, m % 60)
+    rows = [(user, p, minute(m)) for user in ("u1", "u2") for m in range(0, 90, 3) for p in (m % 7, m % 5, 3)]
+    views = spark.createDataFrame(rows + [("u3", 1, minute(0)), ("u3", 2, minute(10)), ("u3", 4, minute(11))],
+                                  "user_id string, product_id int, view_time timestamp_ntz")
+    pairs = lambda **options: sorted(tuple(r) for r in activity.coviewed_product_pairs(views, min_users=1, **options).collect())
+    expected = {}
+    for i, (u, p, t) in enumerate(data := [tuple(r) for r in views.collect()]):
+        for v, q, s in data[i + 1:]:
+            if u == v and p != q and abs(t - s) <= dt.timedelta(minutes=10):
+                users, n = expected.get((min(p, q), max(p, q)), (set(), 0))
+                expected[min(p, q), max(p, q)] = users | {u}, n + 1
+    expected = sorted((*pair, len(users), n) for pair, (users, n) in expected.items())
+    assert pairs() == pairs(share_pairs=20) == expected
