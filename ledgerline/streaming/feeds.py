@@ -73,17 +73,19 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | Non
 def merge_landing(batch: DataFrame, table: str) -> DataFrame:
     """Merge a batch into the current-rows table; return the touched days' rows.
 
-    The returned frame is checkpointed, so later steps of the same batch do
-    not re-read partitions that were just replaced.
+    Rows that are combined with stored ones are checkpointed first, since
+    their files are replaced.
     """
     spark = batch.sparkSession
     touched = batch.select("ds").distinct()
     stored = _read(spark, table, batch.schema)
     combined = batch if stored is None else batch.unionByName(
         stored.join(touched, "ds", "left_semi"))
-    current = latest_landing(combined).checkpoint(eager=True)
+    current = latest_landing(combined)
+    if stored is not None:
+        current = current.checkpoint(eager=True)
     write_daily(current, table, fmt=FMT)
-    return current
+    return _read(spark, table, batch.schema) if stored is None else current
 
 
 def _affected_dates(dates: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -281,18 +283,17 @@ def view_checkout_stream(spark: SparkSession, sources: Mapping[str, str],
     tables = {f: os.path.join(out, "current", f) for f in ("product", "checkout")}
     pairs_table = os.path.join(out, "view_checkout_pairs")
     stream = None
-    for feed in ("product", "checkout"):
-        s = read_stream(spark, sources[feed], schemas[feed]).select(
-            F.lit(feed).alias("feed"), "ds",
-            F.to_json(F.struct(*[F.col(c) for c in schemas[feed].fieldNames()]), EXACT_TIMES).alias("row"))
+    for feed in tables:  # one stream with a column per feed, so that updates never race
+        s = read_stream(spark, sources[feed], schemas[feed])
+        s = s.select(*[(F.struct(*schemas[f].fieldNames()) if f == feed else F.lit(None).cast(schemas[f])).alias(f)
+                       for f in tables])
         stream = s if stream is None else stream.unionByName(s)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch_spark = batch.sparkSession
         affected = None
         for feed in ("product", "checkout"):
-            rows = (batch.filter(F.col("feed") == feed)
-                         .select(F.from_json("row", schemas[feed], EXACT_TIMES).alias("r")).select("r.*"))
+            rows = batch.filter(F.col(feed).isNotNull()).select(f"{feed}.*")
             if rows.isEmpty():
                 continue
             days = rows.select("ds").distinct()
@@ -320,8 +321,7 @@ def view_checkout_stream(spark: SparkSession, sources: Mapping[str, str],
             return
         views = current["product"].join(affected, "ds", "left_semi")
         pairs = view_checkout_pairs(views, current["checkout"])
-        pairs = pairs.unionByName(_markers(affected, pairs.schema)).checkpoint(eager=True)
-        write_daily(pairs, pairs_table, fmt=FMT)
+        write_daily(pairs.unionByName(_markers(affected, pairs.schema)), pairs_table, fmt=FMT)
 
     _run(stream, handler, os.path.join(out, "progress", "view_checkout")).awaitTermination()
     return pairs_table

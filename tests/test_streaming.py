@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ledgerline.plans import clickstream as click_plans
 from ledgerline.plans import streams as stream_plans
@@ -107,3 +108,10 @@ def test_replaced_login_dates_survive_a_stop_within_a_batch(spark, scratch, monk
         with pytest.raises(Exception, match="stopped"):
             run()
     assert run() == {dt.datetime(2026, 7, 5, 12)}
+
+
+def test_joined_pairs_are_written_once(spark, small_root, monkeypatch):
+    frames, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True: frames.append(df.columns) or checkpoint(df, eager))
+    assert stream_plans.stream_view_checkout_join_plan(spark, small_root).count() > 0
+    assert frames and all(columns == ["ds"] for columns in frames)
