@@ -182,7 +182,8 @@ class LayerStore:
 
         ``df`` has all rows of these parts, and a listed part without rows is
         emptied.  ``by`` itself is not read back.  Values are plain words or
-        numbers, since they become folder names.
+        numbers, since they become folder names.  Small parts go to few files,
+        and a large part is written by several tasks.
         """
         gone = {f"{by}={p}" for p in parts}
 
@@ -194,7 +195,7 @@ class LayerStore:
             fresh = {n: version for n in self._names(folder) if n.startswith(f"{by}=")}
             return {p: f for p, f in current.items() if p not in gone} | fresh
 
-        self._replace(df.repartition(by), layer, name, (by,), merged)
+        self._replace(df.hint("rebalance", by), layer, name, (by,), merged)
 
     def write_checked(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace rows but keep the stored schema; incompatible input fails."""

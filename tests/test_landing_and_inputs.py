@@ -157,3 +157,16 @@ def test_json_landings_keep_microseconds(spark):
     path = os.path.join(scratch_path(spark, "json"), "login")
     write_daily(df, path, fmt="json")
     assert [tuple(r) for r in read_daily(spark, path, df.schema, fmt="json").select(*df.columns).collect()] == [row]
+
+
+def test_a_large_part_is_written_by_several_tasks(spark):
+    store = LayerStore(spark, scratch_path(spark, "parts"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        store.write_parts(spark.range(0, 200_000, 1, 8).withColumn("batch", F.lit("a")), "bronze", "t", "batch", ["a"])
+    finally:
+        spark.conf.set(size, before)
+    assert store.read("bronze", "t").count() == 200_000
+    assert len(store.read("bronze", "t").inputFiles()) > 2
