@@ -101,12 +101,15 @@ class LayerStore:
 
     Folders of earlier versions stay, for readers still at work and for
     looking back; ``superseded`` lists them for whoever clears the storage.
-    Tables are written by one run at a time.
+    Tables are written by one run at a time.  ``compression`` is used for the
+    columnar formats; later steps and exports read a table back, so small files
+    save more time than they cost.
     """
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    compression: str = "zstd"
 
     def path(self, layer: str, name: str) -> str:
         return os.path.join(self.root, layer, name)
@@ -143,6 +146,8 @@ class LayerStore:
 
     def _save(self, df: DataFrame, folder: str, partition_by: tuple[str, ...]) -> None:
         writer = df.write.format(self.fmt)
+        if self.fmt in ("parquet", "orc"):
+            writer = writer.option("compression", self.compression)
         (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
 
     def _replace(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...],

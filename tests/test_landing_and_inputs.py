@@ -89,6 +89,16 @@ def test_stopped_writes_leave_the_table_complete_and_nothing_behind(spark):
     assert len(store.superseded("gold", "t")) == 1
 
 
+def test_layer_tables_are_stored_small(spark):
+    store = LayerStore(spark, scratch_path(spark, "small-files"))
+    df = spark.range(0, 50_000, 1, 1).select("id", (F.col("id") * 7).alias("n"))
+    store.write(df, "silver", "orders")
+    plain = scratch_path(spark, "plain-files")
+    df.write.option("compression", "snappy").parquet(plain)
+    size = lambda files: sum(os.path.getsize(f.removeprefix("file://")) for f in files)
+    assert size(store.read("silver", "orders").inputFiles()) < 0.7 * size(spark.read.parquet(plain).inputFiles())
+
+
 def test_parts_are_replaced_alone(spark):
     store = LayerStore(spark, scratch_path(spark, "parts"))
     rows = lambda *r: spark.createDataFrame(r, "id long, month string")
