@@ -48,18 +48,23 @@ def drop_known(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def attach_lookup(df: DataFrame, lookup: DataFrame, key: str,
-                  cols: Sequence[str]) -> DataFrame:
+                  cols: Sequence[str], found: str | None = None) -> DataFrame:
     """Inner-join a keyed lookup and append ``cols`` after ``df``'s columns.
 
     ``lookup`` must be unique on ``key``, so the row count never grows; rows
-    without a lookup row are dropped.  Columns that would collide are
-    rejected rather than silently duplicated.
+    without a lookup row are dropped.  With ``found`` they stay, and a boolean
+    column of that name tells which rows have one.  Columns that would collide
+    are rejected rather than silently duplicated.
     """
     clash = set(cols) & set(df.columns)
     if clash:
         raise ValueError(f"columns already present: {sorted(clash)}")
     right = lookup.select(key, *cols)
-    return split_join(df, right, key, "inner").select(*df.columns, *cols)
+    if found is None:
+        return split_join(df, right, key, "inner").select(*df.columns, *cols)
+    return (split_join(df, right.withColumn(found, F.lit(True)), key, "left")
+              .withColumn(found, F.coalesce(found, F.lit(False)))
+              .select(*df.columns, *cols, found))
 
 
 def first_child(children: DataFrame, key: str, order_col: str,

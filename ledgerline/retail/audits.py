@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import is_unreadable, to_day, to_double
 from ..operators.keys import exists_flag
 from . import rules
-from .silver import RetailSilver
+from .silver import JudgedSilver, RetailSilver
 
 TABLE_KEYS = {"customers": "customer_id", "products": "product_id",
               "orders": "order_id", "payments": "payment_id"}
@@ -138,10 +138,13 @@ def quarantined_rows(silver: RetailSilver) -> dict[str, DataFrame]:
 
     Each table is ranked once.  The rows that passed the key checks are then
     looked up by the key the ranking has dealt them by, so that only their
-    ids move, and only rejected rows are looked at further.
+    ids move, and only rejected rows are looked at further.  A build that has
+    judged its tables already hands out the rejected rows itself.
     """
     raw = {"customers": silver.customers_raw, "products": silver.products_raw,
            "orders": silver.orders_raw, "payments": silver.payments_raw}
+    if isinstance(silver, JudgedSilver):
+        return {name: _with_null_keys(silver.rejected(name), df, name) for name, df in raw.items()}
     out = {name: rules.judged_by_rule(df, rules.RULES[name]) for name, df in raw.items()}
 
     def rejected(name: str, key: str, valid: DataFrame) -> DataFrame:
@@ -156,9 +159,11 @@ def quarantined_rows(silver: RetailSilver) -> dict[str, DataFrame]:
     out["orders"] = orders.withColumn("reason", F.coalesce("reason", unknown)).drop("__customer")
     payments = rejected("payments", "payment_id", silver.payments_with_known_order())
     out["payments"] = payments.withColumn("reason", F.coalesce("reason", F.lit("unknown_order")))
-    return {name: df.filter(F.col("reason").isNotNull())
-                    .unionByName(raw[name].filter(~rules.RULES[name].keys_present()).withColumn("reason", F.lit("null_key")))
-            for name, df in out.items()}
+    return {name: _with_null_keys(df.filter(F.col("reason").isNotNull()), raw[name], name) for name, df in out.items()}
+
+
+def _with_null_keys(rejected: DataFrame, raw: DataFrame, name: str) -> DataFrame:
+    return rejected.unionByName(raw.filter(~rules.RULES[name].keys_present()).withColumn("reason", F.lit("null_key")))
 
 
 def quarantine_counts(quarantine: Mapping[str, DataFrame]) -> DataFrame:

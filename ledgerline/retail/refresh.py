@@ -23,7 +23,7 @@ from ..session import stored
 from ..sources.layers import LayerStore, export_table, has_data_files, schema_differences
 from ..sources.tables import read_extract
 from . import audits, marts
-from .silver import RetailSilver, run_timestamp, stamp
+from .silver import JudgedSilver, run_timestamp, stamp
 
 RETAIL_INPUTS = ("customers", "products", "orders", "payments")
 
@@ -116,7 +116,7 @@ def build_silver(store: LayerStore, run_at: dt.datetime) -> dict[str, int]:
         counts[table] = store.write(stamp(df, "silver_processed_at", run_at), "silver", table)
         return store.read("silver", table)
 
-    silver = RetailSilver(bronze["customers"], bronze["products"], bronze["orders"],
+    silver = JudgedSilver(bronze["customers"], bronze["products"], bronze["orders"],
                           bronze["payments"], run_at=run_at, keep=keep)
     counts["orders"] = store.write(silver.silver_orders(), "silver", "orders")
     for name, rows in audits.quarantined_rows(silver).items():

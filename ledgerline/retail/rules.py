@@ -87,15 +87,15 @@ def surviving_keys(df: DataFrame, rule: TableRule) -> DataFrame:
     return apply_rule(df, rule).select(*rule.key)
 
 
-def judged_by_rule(df: DataFrame, rule: TableRule) -> DataFrame:
-    """Raw rows with their required keys and the ``reason`` the rule drops them for.
+def judged_by_rule(df: DataFrame, rule: TableRule, reason: str = "reason") -> DataFrame:
+    """Raw rows with their required keys and, in column ``reason``, why the rule drops them.
 
     ``duplicate_key`` is a copy not chosen for its key, ``invalid_value`` the
     chosen copy when it fails parsing or a check; the reason is NULL for rows
     that pass.  Rows keep their raw values.
     """
-    reason = F.when(F.col(RANK) > 1, "duplicate_key").when(~rule.raw_condition(), "invalid_value")
-    return rank_copies(df.filter(rule.keys_present()), rule.key).withColumn("reason", reason).drop(RANK)
+    why = F.when(F.col(RANK) > 1, "duplicate_key").when(~rule.raw_condition(), "invalid_value")
+    return rank_copies(df.filter(rule.keys_present()), rule.key).withColumn(reason, why).drop(RANK)
 
 
 CUSTOMERS = TableRule(

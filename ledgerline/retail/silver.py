@@ -131,3 +131,68 @@ class RetailSilver:
             "orders": self.silver_orders(),
             "payments": self.silver_payments(),
         }
+
+
+# Why a raw row is not in silver; NULL for rows that are.
+REASON = "__reason"
+
+
+@dataclass
+class JudgedSilver(RetailSilver):
+    """A silver build that keeps the rejected rows beside those that pass.
+
+    The copies of each table are ranked and its keys looked up once.  What is
+    shared is the judged table: the raw rows with the reason each is rejected
+    for.  Clean rows, valid rows, stage counts and the quarantine are all read
+    from it.
+    """
+
+    def judged(self, name: str) -> DataFrame:
+        """Raw rows that have their required keys, with ``REASON``; orders also with their product fields."""
+        return self._shared(f"judged_{name}", lambda: self._judge(name))
+
+    def _judge(self, name: str) -> DataFrame:
+        rows = rules.judged_by_rule(getattr(self, f"{name}_raw"), rules.RULES[name], REASON)
+        if name == "orders":
+            rows = attach_lookup(rows, self.clean_customers(), "customer_id", (), "__customer")
+            rows = attach_lookup(rows, self.clean_products(), "product_id", ORDER_PRODUCT_FIELDS, "__product")
+            unknown = F.when(~F.col("__customer"), "unknown_customer").when(~F.col("__product"), "unknown_product")
+        elif name == "payments":
+            rows = attach_lookup(rows, self.orders_with_product(), "order_id", (), "__order")
+            unknown = F.when(~F.col("__order"), "unknown_order")
+        else:
+            return rows
+        return rows.withColumn(REASON, F.coalesce(REASON, unknown)).drop("__customer", "__product", "__order")
+
+    def _passed(self, name: str, *later: str, added: tuple[str, ...] = ()) -> DataFrame:
+        """Rewritten rows that pass, and those rejected only for a reason in ``later``."""
+        raw = getattr(self, f"{name}_raw")
+        rows = self.judged(name).filter(F.col(REASON).isNull() | F.col(REASON).isin(*later))
+        return rules.rewritten(rows.select(*raw.columns, *added), rules.RULES[name])
+
+    def clean_customers(self) -> DataFrame:
+        return self._shared("clean_customers", lambda: self._passed("customers"))
+
+    def clean_products(self) -> DataFrame:
+        return self._shared("clean_products", lambda: self._passed("products"))
+
+    def clean_orders(self) -> DataFrame:
+        return self._passed("orders", "unknown_customer", "unknown_product")
+
+    def clean_payments(self) -> DataFrame:
+        return self._passed("payments", "unknown_order")
+
+    def orders_with_known_customer(self) -> DataFrame:
+        return self._passed("orders", "unknown_product")
+
+    def orders_with_product(self) -> DataFrame:
+        return self._passed("orders", added=ORDER_PRODUCT_FIELDS)
+
+    def payments_with_known_order(self) -> DataFrame:
+        return self._shared("payments_with_known_order", lambda: self._passed("payments"))
+
+    def rejected(self, name: str) -> DataFrame:
+        """Judged rows that are not in silver, with their raw values and the ``reason``."""
+        raw = getattr(self, f"{name}_raw")
+        rows = self.judged(name).filter(F.col(REASON).isNotNull())
+        return rows.select(*[c for c in raw.columns if c != "reason"], F.col(REASON).alias("reason"))

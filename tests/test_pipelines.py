@@ -14,12 +14,13 @@ from ledgerline.clickstream import daily
 from ledgerline.plans import clickstream as click_plans
 from ledgerline.plans import reports as report_plans
 from ledgerline.plans import retail as retail_plans
-from ledgerline.retail import marts, refresh
-from ledgerline.retail.silver import RetailSilver
+from ledgerline.retail import audits, marts, refresh
+from ledgerline.retail.silver import JudgedSilver, RetailSilver, run_timestamp
 from ledgerline.session import stored
 from ledgerline.sources.feed_files import read_optional_feed
 from ledgerline.sources.layers import LayerStore, SchemaMismatch
 from ledgerline.sources.tables import RETAIL_TABLES, read_feeds, read_retail, table_path
+from tests.compare import rows_equal
 
 
 def _run_dir(scratch, name):
@@ -61,6 +62,34 @@ def test_refresh_counts_match_the_lazy_plans_and_reruns_agree(spark, small_root,
         assert raw == kept + rejected, name
 
 
+def test_silver_build_ranks_every_table_once(spark, small_root, scratch):
+    ranked = []
+
+    class WatchedStore(LayerStore):
+        def write(self, df, *args, **kwargs):
+            ranked.append(df._jdf.queryExecution().executedPlan().toString().count("row_number() windowspecdefinition"))
+            return super().write(df, *args, **kwargs)
+
+    store = WatchedStore(spark, _run_dir(scratch, "ranked"))
+    refresh.ingest_bronze(store, read_retail(spark, small_root), run_timestamp())
+    refresh.build_silver(store, run_timestamp())
+    assert sum(ranked) == 4
+
+
+def test_judged_tables_give_the_rows_of_the_separate_steps(spark, odd_root):
+    raw = read_retail(spark, odd_root)
+    # a made-up column that has the name of the quarantine's own
+    raw["customers"] = raw["customers"].withColumn("reason", F.lit("moved"))
+    tables, at = [raw[n] for n in refresh.RETAIL_INPUTS], run_timestamp()
+    plain, judged = RetailSilver(*tables, run_at=at), JudgedSilver(*tables, run_at=at, keep=lambda name, df: stored(df, name))
+    pairs = [(plain.silver_tables(), judged.silver_tables()), (audits.quarantined_rows(plain), audits.quarantined_rows(judged)),
+             ({"counts": audits.stage_counts(plain)}, {"counts": audits.stage_counts(judged)})]
+    for expected, got in pairs:
+        for name, df in expected.items():
+            assert set(got[name].columns) == set(df.columns)
+            assert not rows_equal(got[name].select(df.columns).collect(), df.collect(), df.columns), name
+
+
 def test_refresh_fails_without_writing_when_an_input_is_missing(spark, small_root, scratch):
     inputs = {k: table_path(small_root, v) for k, v in RETAIL_TABLES.items()}
     inputs["orders"] = os.path.join(scratch, "no-such-orders.parquet")
