@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.retail import marts
-from ledgerline.retail.silver import RetailSilver
+from ledgerline.retail import audits, marts
+from ledgerline.retail.silver import JudgedSilver, RetailSilver
+from ledgerline.session import stored
+from tests.compare import rows_equal
 
 D = dt.date
 
@@ -131,3 +134,17 @@ def test_string_keys_are_accepted(spark):
     out = {r.customer_id: r.customer_name for r in rules.apply_rule(c, rules.CUSTOMERS.__class__(
         name="c", required=("customer_id",), key=("customer_id",))).collect()}
     assert out == {"a1": "X", "b2": "Z"}
+
+
+def test_judged_tables_give_the_rows_of_the_separate_steps(silver):
+    # a made-up column that has the name of the quarantine's own
+    customers = silver.customers_raw.withColumn("reason", F.lit("moved"))
+    tables = customers, silver.products_raw, silver.orders_raw, silver.payments_raw
+    plain = RetailSilver(*tables, run_at=silver.run_at)
+    judged = JudgedSilver(*tables, run_at=silver.run_at, keep=lambda name, df: stored(df, name))
+    pairs = [(plain.silver_tables(), judged.silver_tables()), (audits.quarantined_rows(plain), audits.quarantined_rows(judged)),
+             ({"counts": audits.stage_counts(plain)}, {"counts": audits.stage_counts(judged)})]
+    for expected, got in pairs:
+        for name, df in expected.items():
+            assert set(got[name].columns) == set(df.columns)
+            assert not rows_equal(got[name].select(df.columns).collect(), df.collect(), df.columns), name
