@@ -30,11 +30,12 @@ def split_join(df: DataFrame, parents: DataFrame, key: str, how: str) -> DataFra
 
     It splits only what comes straight from a shuffle.  Parents that were just
     reduced by the same key would be joined where they lie, and all rows of a
-    common key with them in one task.  The hash of the key as a second join
-    key gives the reduced, smaller side a shuffle of its own.
+    common key with them in one task.  A second join key gives the reduced,
+    smaller side a shuffle of its own.  It is a single bit of the key's hash,
+    which compresses to almost nothing in the rows that move.
     """
-    mark = "__key_hash"
-    return df.withColumn(mark, F.xxhash64(key)).join(parents.withColumn(mark, F.xxhash64(key)), on=[key, mark], how=how).drop(mark)
+    mark, bit = "__key_bit", F.pmod(F.xxhash64(key), F.lit(2))
+    return df.withColumn(mark, bit).join(parents.withColumn(mark, bit), on=[key, mark], how=how).drop(mark)
 
 
 def keep_known(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -103,16 +103,19 @@ class RetailSilver:
         orphans = self.clean_payments().join(valid_orders, "order_id", "left_anti")
         return orphans.agg(F.count(F.lit(1)).alias("invalid_payments"))
 
-    # -- silver tables --------------------------------------------------
-    def silver_orders(self) -> DataFrame:
+    def orders_with_payment(self) -> DataFrame:
+        """Valid orders with their product fields and their first payment."""
         # For a valid order, its clean payments are exactly its payments of
         # known orders, so the first clean payment is attached directly and
         # the valid orders are not computed a second time for a semi join.
         payments = (self.payments_with_known_order() if self.keep is not None
                     else self.clean_payments())
-        orders = attach_first_child(self.orders_with_product(), payments,
-                                    "order_id", "payment_id", PAYMENT_FIELDS)
-        orders = orders.withColumn("revenue", F.col("order_amount"))
+        return attach_first_child(self.orders_with_product(), payments,
+                                  "order_id", "payment_id", PAYMENT_FIELDS)
+
+    # -- silver tables --------------------------------------------------
+    def silver_orders(self) -> DataFrame:
+        orders = self.orders_with_payment().withColumn("revenue", F.col("order_amount"))
         return stamp(orders, "silver_processed_at", self.run_at)
 
     def silver_payments(self) -> DataFrame:
@@ -145,15 +148,26 @@ class JudgedSilver(RetailSilver):
     shared is the judged table: the raw rows with the reason each is rejected
     for.  Clean rows, valid rows, stage counts and the quarantine are all read
     from it.
+
+    Payments are ranked before orders are judged: orders then get their first
+    payment while the ranking of their copies has them dealt by ``order_id``,
+    so that whole orders need not move again for it.
     """
 
+    def ranked_payments(self) -> DataFrame:
+        """Raw payments that have their required keys, with the ``REASON`` their own values give."""
+        return self._shared("ranked_payments", lambda: rules.judged_by_rule(self.payments_raw, rules.PAYMENTS, REASON))
+
     def judged(self, name: str) -> DataFrame:
-        """Raw rows that have their required keys, with ``REASON``; orders also with their product fields."""
+        """Raw rows that have their required keys, with ``REASON``; orders also with product and first payment."""
         return self._shared(f"judged_{name}", lambda: self._judge(name))
 
     def _judge(self, name: str) -> DataFrame:
-        rows = rules.judged_by_rule(getattr(self, f"{name}_raw"), rules.RULES[name], REASON)
+        rows = (self.ranked_payments() if name == "payments"
+                else rules.judged_by_rule(getattr(self, f"{name}_raw"), rules.RULES[name], REASON))
         if name == "orders":
+            clean = rules.rewritten(self.ranked_payments().filter(F.col(REASON).isNull()), rules.PAYMENTS)
+            rows = attach_first_child(rows, clean, "order_id", "payment_id", PAYMENT_FIELDS)
             rows = attach_lookup(rows, self.clean_customers(), "customer_id", (), "__customer")
             rows = attach_lookup(rows, self.clean_products(), "product_id", ORDER_PRODUCT_FIELDS, "__product")
             unknown = F.when(~F.col("__customer"), "unknown_customer").when(~F.col("__product"), "unknown_product")
@@ -188,6 +202,9 @@ class JudgedSilver(RetailSilver):
     def orders_with_product(self) -> DataFrame:
         return self._passed("orders", added=ORDER_PRODUCT_FIELDS)
 
+    def orders_with_payment(self) -> DataFrame:
+        return self._passed("orders", added=(*ORDER_PRODUCT_FIELDS, "payment_id", *PAYMENT_FIELDS))
+
     def payments_with_known_order(self) -> DataFrame:
         return self._shared("payments_with_known_order", lambda: self._passed("payments"))
 

@@ -148,3 +148,10 @@ def test_judged_tables_give_the_rows_of_the_separate_steps(silver):
         for name, df in expected.items():
             assert set(got[name].columns) == set(df.columns)
             assert not rows_equal(got[name].select(df.columns).collect(), df.collect(), df.columns), name
+
+
+def test_orders_get_their_payment_where_their_copies_are_ranked(silver):
+    tables = silver.customers_raw, silver.products_raw, silver.orders_raw, silver.payments_raw
+    judged = JudgedSilver(*tables, run_at=silver.run_at, keep=lambda name, df: stored(df, name))
+    plan = judged.silver_orders()._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan and "Join" not in plan
